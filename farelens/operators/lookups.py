@@ -57,7 +57,8 @@ class ZoneNames:
 
     def __init__(self, zones: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS):
         self.df = zone_ids(zones).filter(F.col("zone_name").isNotNull())
-        self.small = fits_broadcast(self.df, max_rows)
+        self.rows = self.df.limit(max_rows + 1).count()
+        self.small = self.rows <= max_rows
 
     def side(self, *cols) -> DataFrame:
         return hinted(self.df.select(*cols), self.small)
@@ -87,15 +88,16 @@ def with_pickup_zone(trips: DataFrame, zones: DataFrame, out: str = "pickup_zone
 
 def with_zone_names(
     df: DataFrame,
-    zones: DataFrame,
+    zones: DataFrame | None,
     pickup_key: str = "PULocationID",
     dropoff_key: str = "DOLocationID",
     pickup_out: str = "pickup_zone",
     dropoff_out: str = "dropoff_zone",
     pickup_borough_out: str | None = None,
+    names: ZoneNames | None = None,
 ) -> DataFrame:
     """Attach both ends' names; rows with an unnamed end are dropped."""
-    names = ZoneNames(zones)
+    names = names or ZoneNames(zones)
     pu_cols = [F.col("location_id").alias("__pu_id"), F.col("zone_name").alias(pickup_out)]
     if pickup_borough_out:
         pu_cols.append(F.col("borough").alias(pickup_borough_out))
