@@ -80,3 +80,23 @@ def weekday(ts: str | Column) -> Column:
     """Weekday, 1 = Sunday to 7 = Saturday."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.dayofweek(col)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """The wall clock read as a UTC instant (``timestamp``), the same in
+    every session time zone.  Event-time watermarks need this type."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.extract(F.lit("SECOND"), col)
+    return F.make_timestamp(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC")
+    )
+
+
+def instant_utc_date(instant: str | Column) -> Column:
+    """Calendar date of an instant on the UTC clock, whatever the session
+    time zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int"))
