@@ -13,14 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV layout that reads back to the same values: a header row, timestamps to
-# the microsecond, NULL written as an empty field and the empty string as "".
-CSV_OPTIONS = {
+# the microsecond, NULL written as \N and the empty string as "" (Spark's
+# reader would otherwise turn both an empty field and "" into NULL).  A text
+# value that is literally \N would read back as NULL.
+CSV_NULL = "\\N"
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "emptyValue": '""',
-    "escapeQuotes": "true",
+}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "nullValue": CSV_NULL,
 }
 
 
@@ -28,7 +36,7 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Save a result, replacing any earlier output at ``path``."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.save(path)
     return path
 
@@ -37,7 +45,7 @@ def read_result(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.
     """Read back a result written by ``write_result``."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -72,10 +72,10 @@ def _is_csv(path: str, fmt: str | None) -> bool:
 def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The zone lookup as header-named text columns, values exactly as stored.
 
-    CSV files are read with their header row and no type inference; empty
-    unquoted fields are NULL, as Spark's CSV reader defines them.  Parquet
-    copies of the lookup are read as they are, and any non-text column is
-    turned into its text form so callers always see strings.
+    CSV files are read with their header row and no type inference; other
+    values keep every byte, and an empty field is NULL, as Spark's CSV reader
+    has it.  Parquet copies of the lookup are read as they are, any non-text
+    column turned into its text form so callers always see strings.
     """
     if _is_csv(path, fmt):
         return (

@@ -238,11 +238,12 @@ def start_late_trip_report(
     """Per micro-batch and drop-off day, the clean trips that arrive after
     their day was finalised by a watermark of ``delay``.
 
-    The watermark is tracked as Spark tracks it for ``start_daily_counts``:
-    batch ``n`` uses the largest drop-off seen in batches before ``n``,
-    minus ``delay``; a row is late when its day ended at or before it.
-    Each batch writes its own partition (``batch_id=n``), so a replayed
-    batch overwrites rather than duplicates its report.
+    The rule is the one Spark applies to late rows in ``start_daily_counts``:
+    a row of micro-batch ``n`` is dropped when its day ended at or before
+    the watermark of the batch before, i.e. the largest drop-off seen up to
+    batch ``n - 2`` minus ``delay``.  Each batch records the running
+    maximum it saw and writes its report to its own partition
+    (``batch_id=n``), so a replayed batch overwrites rather than duplicates.
     """
     timed = _event_time(clean_trips(stream).select(DROPOFF))
     spark = stream.sparkSession
@@ -252,18 +253,21 @@ def start_late_trip_report(
     def report(batch: DataFrame, batch_id: int) -> None:
         try:
             seen = spark.read.parquet(progress_path).filter(F.col("batch_id") < batch_id)
-            latest = seen.agg(F.max("max_event_micros")).first()[0]
+            latest, rule = seen.agg(
+                F.max("max_event_micros"),
+                F.max(F.when(F.col("batch_id") < batch_id - 1, F.col("max_event_micros"))),
+            ).first()
         except AnalysisException:
-            latest = None
+            latest, rule = None, None
         batch_max = batch.agg(F.max(F.unix_micros("__event_time")).alias("max_event_micros"))
         if latest is not None:
             batch_max = batch_max.select(
                 F.greatest("max_event_micros", F.lit(latest)).alias("max_event_micros")
             )
         batch_max.coalesce(1).write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
-        if latest is None:
+        if rule is None:
             return
-        watermark = F.timestamp_micros(F.lit(latest - delay_us))
+        watermark = F.timestamp_micros(F.lit(rule - delay_us))
         day_end = F.window("__event_time", "1 day").getField("end")
         late = (
             batch.filter(day_end <= watermark)
