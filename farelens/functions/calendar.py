@@ -52,13 +52,32 @@ def in_period(ts: str | Column, start: str | datetime, end: str | datetime) -> C
     return (col >= ntz(start)) & (col < ntz(end))
 
 
+def is_unambiguous(value: str | datetime, zone: str) -> bool:
+    """Whether a local wall-clock value occurs exactly once in ``zone``
+    (it lies in no daylight-saving gap or repeated hour)."""
+    local = parse_wall_clock(value)
+    first = local.replace(tzinfo=ZoneInfo(zone), fold=0)
+    second = local.replace(tzinfo=ZoneInfo(zone), fold=1)
+    if first.utcoffset() != second.utcoffset():
+        return False
+    back = first.astimezone(timezone.utc).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+    return back == local
+
+
 def in_local_period(ts: str, start: str | datetime, end: str | datetime, zone: str) -> Column:
     """``start <= local(ts) < end`` with ``local`` the clock of ``zone``.
 
-    A loose test on the stored column (the period widened by a day on each
-    side, more than any zone offset) is added so that the Parquet reader can
-    still skip row groups; the exact test is on the converted clock.
+    When both bounds occur exactly once on the local clock, the instants
+    whose local time lies in the period are exactly those between the bounds'
+    UTC instants (local time only jumps back over repeated hours, which then
+    lie wholly inside or outside the period), so the test becomes a plain
+    range on the stored column: pushed into the scan, no per-row
+    conversion.  Otherwise a loose range (widened by a day, more than any
+    offset) keeps row-group skipping and the exact test is on the converted
+    clock.
     """
+    if is_unambiguous(start, zone) and is_unambiguous(end, zone):
+        return in_period(ts, wall_clock_to_utc(start, zone), wall_clock_to_utc(end, zone))
     day = timedelta(days=1)
     loose = in_period(ts, parse_wall_clock(start) - day, parse_wall_clock(end) + day)
     return loose & in_period(local_clock(ts, zone), start, end)

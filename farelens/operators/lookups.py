@@ -57,7 +57,9 @@ class ZoneNames:
 
     def __init__(self, zones: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS):
         self.df = zone_ids(zones).filter(F.col("zone_name").isNotNull())
-        self.rows = self.df.limit(max_rows + 1).count()
+        # The whole lookup bounds the named ids; counting it unfiltered lets
+        # Parquet answer from file footers.
+        self.rows = zones.limit(max_rows + 1).count()
         self.small = self.rows <= max_rows
 
     def side(self, *cols) -> DataFrame:

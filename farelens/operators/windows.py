@@ -62,6 +62,26 @@ def bounded_tumbling_window(
     return out.filter(cond)
 
 
+def utc_tumbling_window(
+    df: DataFrame,
+    ts: str,
+    zone: str,
+    length: timedelta = FIFTEEN_DAYS,
+    origin: str | datetime = WINDOW_ORIGIN,
+    start_col: str = "window_start",
+    end_col: str = "window_end",
+) -> DataFrame:
+    """The windows of ``local_tumbling_window`` with bounds still on the
+    stored (UTC) clock: group on these, then ``relabel_local`` the few
+    aggregated rows instead of converting every input row."""
+    return tumbling_window(df, ts, length, wall_clock_to_utc(origin, zone), start_col, end_col)
+
+
+def relabel_local(df: DataFrame, zone: str, cols: tuple[str, ...] = ("window_start", "window_end")) -> DataFrame:
+    """Restate UTC window bounds on ``zone``'s wall clock."""
+    return df.withColumns({c: local_clock(c, zone) for c in cols})
+
+
 def local_tumbling_window(
     df: DataFrame,
     ts: str,

@@ -61,6 +61,18 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"dropoff_year": F.year(DROPOFF), "dropoff_month": F.month(DROPOFF)})
 
 
+def time_clustered(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned and sorted by drop-off time before a write.
+
+    Each task then holds one stretch of time, so it writes one or two month
+    partitions instead of a small file in every month, a month that holds a
+    third of all trips is split across many tasks like any other stretch,
+    and files carry tight drop-off ranges that let later readers skip row
+    groups.
+    """
+    return df.repartitionByRange(F.col(DROPOFF)).sortWithinPartitions(DROPOFF)
+
+
 def load_clean_trips(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +107,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str, table: str | None =
     replaces the table.  Returns the written rows."""
     table = table or new_run_dir(spark, "trips_by_month")
     month_rows = _with_month(clean_trips(TripTables(spark, data_dir).trips()))
-    write_partitioned(month_rows, table, ["dropoff_year", "dropoff_month"])
+    write_partitioned(time_clustered(month_rows), table, ["dropoff_year", "dropoff_month"])
     return read_result(spark, table, schema=MONTH_TABLE_SCHEMA)
 
 
@@ -130,7 +142,7 @@ def backfill_month(
         (F.col(DROPOFF) >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
         & (F.col(DROPOFF) < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
-    write_result(month_rows, partition_path(table, year, month))
+    write_result(time_clustered(month_rows), partition_path(table, year, month))
     table_rows = read_result(spark, table, schema=MONTH_TABLE_SCHEMA)
     return table_rows.filter((F.col("dropoff_year") == year) & (F.col("dropoff_month") == month))
 

@@ -205,3 +205,63 @@ def profile_trip_data(spark: SparkSession, data_dir: str, output: str | None = N
     for p in parts[1:]:
         profile = profile.unionByName(p)
     return save(spark, profile, "profile_trip_data", output)
+
+
+# Money columns whose sum a trip's total_amount should equal.
+MONEY_COLUMNS = [
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+]
+
+# Largest difference between total_amount and the sum of its parts that is
+# still rounding, in dollars.
+TOTAL_TOLERANCE = 0.01
+
+_MONEY_SUM_SQL = " + ".join(f"COALESCE({c}, 0)" for c in MONEY_COLUMNS)
+
+TOTAL_MISMATCH_BY_MONTH_SQL = f"""SELECT CAST(year(tpep_dropoff_datetime) AS INTEGER) AS dropoff_year,
+       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS dropoff_month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE abs(total_amount - ({_MONEY_SUM_SQL})) > {TOTAL_TOLERANCE}) AS mismatched_rows
+FROM taxi_trips GROUP BY 1, 2"""
+
+TRIP_TIME_ANOMALIES_BY_MONTH_SQL = """SELECT CAST(year(tpep_dropoff_datetime) AS INTEGER) AS dropoff_year,
+       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS dropoff_month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE tpep_pickup_datetime > tpep_dropoff_datetime) AS pickup_after_dropoff,
+       count(*) FILTER (WHERE tpep_dropoff_datetime - tpep_pickup_datetime > INTERVAL 1 DAY) AS longer_than_a_day
+FROM taxi_trips GROUP BY 1, 2"""
+
+
+def total_mismatch_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop-off (year, month): raw rows, and rows whose total_amount
+    differs from the sum of the money columns (NULL as 0) by more than a
+    cent, the rows a fare audit would look at."""
+    trips = TripTables(spark, data_dir).trips()
+    parts = None
+    for c in MONEY_COLUMNS:
+        term = F.coalesce(F.col(c), F.lit(0.0))
+        parts = term if parts is None else parts + term
+    off = F.abs(F.col("total_amount") - parts) > F.lit(TOTAL_TOLERANCE)
+    return trips.groupBy(
+        F.year(DROPOFF).alias("dropoff_year"), F.month(DROPOFF).alias("dropoff_month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(off).alias("mismatched_rows"))
+
+
+def trip_time_anomalies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop-off (year, month): raw rows, rows picked up after their
+    drop-off, and rows whose trip lasted more than a day."""
+    trips = TripTables(spark, data_dir).trips()
+    pickup = F.col("tpep_pickup_datetime")
+    dropoff = F.col(DROPOFF)
+    return trips.groupBy(F.year(dropoff).alias("dropoff_year"), F.month(dropoff).alias("dropoff_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(pickup > dropoff).alias("pickup_after_dropoff"),
+        F.count_if(dropoff - pickup > F.expr("INTERVAL 1 DAY")).alias("longer_than_a_day"),
+    )

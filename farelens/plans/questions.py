@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from farelens.functions.measures import tip_to_fare_pct
 from farelens.operators.lookups import cross_zone_trips, trips_to_zone
 from farelens.operators.ranking import rows_at_group_max, rows_at_max, top_k_per_group
-from farelens.operators.windows import local_tumbling_window, tumbling_window
+from farelens.operators.windows import relabel_local, tumbling_window, utc_tumbling_window
 from farelens.plans.common import clean, clock, months_in_period, save
 from farelens.schema import DROPOFF, LOCAL_ZONE
 from farelens.sources.tables import TripTables
@@ -213,8 +213,8 @@ def window_averages_local(
     tables = TripTables(spark, data_dir)
     crossed = cross_zone_trips(clean(spark, data_dir, zone=tz), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
-    windowed = local_tumbling_window(narrow, DROPOFF, tz)
-    return save(spark, _window_means(windowed), "window_averages_local", output)
+    means = _window_means(utc_tumbling_window(narrow, DROPOFF, tz))
+    return save(spark, relabel_local(means, tz), "window_averages_local", output)
 
 
 # ---------------------------------------------------------------------- Q4

@@ -63,6 +63,8 @@ CASES = [
     (profile.profile_trip_data, profile.PROFILE_TRIP_DATA_SQL),
     (profile.quality_by_month, profile.QUALITY_BY_MONTH_SQL),
     (profile.dedupe_trips, profile.DEDUPE_TRIPS_SQL),
+    (profile.total_mismatch_by_month, profile.TOTAL_MISMATCH_BY_MONTH_SQL),
+    (profile.trip_time_anomalies_by_month, profile.TRIP_TIME_ANOMALIES_BY_MONTH_SQL),
     (pipelines.load_clean_trips, pipelines.LOAD_CLEAN_TRIPS_SQL),
     (pipelines.quarantine_rejected_trips, pipelines.QUARANTINE_REJECTED_TRIPS_SQL),
     (pipelines.write_trips_by_month, pipelines.WRITE_TRIPS_BY_MONTH_SQL),

@@ -180,3 +180,24 @@ def test_dedupe_copies_sum_to_row_count(spark, sf001):
     total = df.agg(F.sum("copies")).first()[0]
     assert total == read_trip_files(spark, f"{sf001}/taxi_trips.parquet").count()
     assert df.schema.fields[:19] == TRIP_SCHEMA.fields
+
+
+def test_local_period_as_utc_range_equals_exact_conversion(spark):
+    from farelens.functions.calendar import in_local_period, in_period, local_clock
+
+    # Every 10 minutes across both 2022 daylight-saving changes in Athens.
+    df = spark.sql(
+        "SELECT explode(sequence(TIMESTAMP_NTZ '2022-03-26 20:00:00', TIMESTAMP_NTZ '2022-03-27 06:00:00', "
+        "INTERVAL 10 MINUTES)) AS t UNION ALL SELECT explode(sequence(TIMESTAMP_NTZ '2022-10-29 20:00:00', "
+        "TIMESTAMP_NTZ '2022-10-30 06:00:00', INTERVAL 10 MINUTES))"
+    )
+    bounds = [
+        ("2022-03-27 02:00:00", "2022-03-27 05:00:00"),
+        ("2022-10-30 01:30:00", "2022-10-30 05:00:00"),
+        ("2022-10-30 03:30:00", "2022-10-30 05:00:00"),
+        ("2022-03-27 03:30:00", "2022-10-30 03:10:00"),
+    ]
+    for start, end in bounds:
+        fast = df.filter(in_local_period("t", start, end, LOCAL_ZONE)).count()
+        exact = df.filter(in_period(local_clock("t", LOCAL_ZONE), start, end)).count()
+        assert fast == exact, (start, end)
