@@ -19,7 +19,7 @@ from farelens.operators.lookups import (
     cross_zone_trips,
 )
 from farelens.operators.ranking import top_k_per_group, top_n
-from farelens.operators.windows import tumbling_window
+from farelens.operators.windows import bounded_tumbling_window, tumbling_window
 from farelens.plans.common import clean
 from farelens.plans.questions import (
     CLEAN_TRIPS_CTE,
@@ -293,3 +293,49 @@ def validate_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = bounded_broadcast(known)
     return counts.join(known, ["column", "value"], "left_anti")
+
+
+RAW_WINDOW_COUNTS_SQL = """WITH w AS (
+  SELECT time_bucket(INTERVAL 15 DAY, tpep_dropoff_datetime, TIMESTAMP '2022-01-01 00:00:00') AS window_start
+  FROM taxi_trips)
+SELECT window_start, window_start + INTERVAL 15 DAY AS window_end, count(*) AS trips FROM w
+WHERE window_start >= TIMESTAMP '2022-01-01 00:00:00' AND window_start < TIMESTAMP '2022-07-01 00:00:00'
+GROUP BY 1 ORDER BY 1"""
+
+
+def window_means_from_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q3's window means computed as sums and counts merged per window and
+    divided at the end (``try_divide``, so an empty count gives NULL).
+
+    The same answer as ``questions.window_averages``: Spark plans the
+    partial sums on every task and the division after the merge.
+    """
+    tables = TripTables(spark, data_dir)
+    crossed = cross_zone_trips(clean(spark, data_dir), tables.zones())
+    windowed = tumbling_window(crossed.select(DROPOFF, "trip_distance", "total_amount"), DROPOFF)
+    sums = windowed.groupBy("window_start", "window_end").agg(
+        F.sum("trip_distance").alias("distance"),
+        F.count("trip_distance").alias("distance_n"),
+        F.sum("total_amount").alias("total"),
+        F.count("total_amount").alias("total_n"),
+    )
+    return sums.select(
+        "window_start",
+        "window_end",
+        F.try_divide("distance", "distance_n").alias("avg_trip_distance"),
+        F.try_divide("total", "total_n").alias("avg_total_amount"),
+    ).orderBy("window_start")
+
+
+def raw_window_counts(
+    spark: SparkSession, data_dir: str, origin: str = "2022-01-01 00:00:00", until: str = "2022-07-01 00:00:00"
+) -> DataFrame:
+    """Stored (uncleaned) trips per 15-day window, keeping only the windows
+    that start in ``[origin, until)``: stray dates fall outside and vanish."""
+    trips = TripTables(spark, data_dir).trips().select(DROPOFF)
+    windowed = bounded_tumbling_window(trips, DROPOFF, origin=origin, until=until)
+    return (
+        windowed.groupBy("window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .orderBy("window_start")
+    )

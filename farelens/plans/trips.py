@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import local_clock
+from farelens.functions.measures import tip_to_fare_pct
 from farelens.operators.cleaning import filter_non_negative, filter_period
 from farelens.operators.lookups import ZoneNames, cross_zone_trips as _cross_zone_trips
 from farelens.operators.lookups import trips_to_zone as _trips_to_zone
@@ -171,3 +172,45 @@ def dropoff_local_clock(spark: SparkSession, data_dir: str, tz: str = LOCAL_ZONE
     UTC and restated on ``tz``'s wall clock."""
     trips = TripTables(spark, data_dir).trips()
     return trips.withColumn("dropoff_local", local_clock(DROPOFF, tz))
+
+
+TRIPS_IN_MONTH_SQL = f"""WITH {CLEAN_TRIPS_CTE}
+SELECT {TRIP_COLUMNS_SQL} FROM clean WHERE month(tpep_dropoff_datetime) = 3"""
+
+TOLLED_TRIPS_SQL = f"""WITH {CLEAN_TRIPS_CTE}
+SELECT {TRIP_COLUMNS_SQL} FROM clean WHERE tolls_amount <> 0"""
+
+TRIPS_WITH_CALENDAR_SQL = f"""WITH {CLEAN_TRIPS_CTE}
+SELECT {TRIP_COLUMNS_SQL},
+       CAST(year(tpep_dropoff_datetime) AS INTEGER) AS dropoff_year,
+       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS dropoff_month,
+       CAST(dayofweek(tpep_dropoff_datetime) + 1 AS INTEGER) AS dropoff_weekday,
+       CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS dropoff_hour,
+       tip_amount / NULLIF(fare_amount, 0) * 100 AS tip_to_fare_pct
+FROM clean"""
+
+
+def trips_in_month(spark: SparkSession, data_dir: str, month: int = 3) -> DataFrame:
+    """Clean trips whose drop-off month equals ``month`` (every year of the
+    period)."""
+    return clean(spark, data_dir).filter(F.month(DROPOFF) == month)
+
+
+def tolled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips that paid a toll (``tolls_amount`` not zero)."""
+    return clean(spark, data_dir).filter(F.col("tolls_amount") != 0)
+
+
+def trips_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with the calendar fields and the tip percentage the
+    questions group and rank on: drop-off year, month, weekday (1 = Sunday),
+    hour, and tip as a percentage of the fare (NULL for a zero fare)."""
+    return clean(spark, data_dir).withColumns(
+        {
+            "dropoff_year": F.year(DROPOFF),
+            "dropoff_month": F.month(DROPOFF),
+            "dropoff_weekday": F.dayofweek(DROPOFF),
+            "dropoff_hour": F.hour(DROPOFF),
+            "tip_to_fare_pct": tip_to_fare_pct(),
+        }
+    )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV layout that reads back to the same values: a header row, timestamps to
-# the microsecond, NULL written as \N and the empty string as "" (Spark's
-# reader would otherwise turn both an empty field and "" into NULL).  A text
+# the microsecond, spaces kept at both ends, NULL written as \N and the empty
+# string as "" (Spark's reader would otherwise turn both an empty field and
+# "" into NULL).  A text
 # value that is literally \N would read back as NULL.
 CSV_NULL = "\\N"
 CSV_WRITE_OPTIONS = {
@@ -23,6 +24,8 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": CSV_NULL,
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "true",

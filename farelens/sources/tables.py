@@ -88,6 +88,16 @@ def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) ->
     return df.select([F.col(f.name).cast("string").alias(f.name) for f in ZONE_TEXT_SCHEMA.fields])
 
 
+def read_zone_lookup_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from a CSV file with column types inferred from the
+    data (``LocationID`` becomes an integer when every id is one).
+
+    Inference reads the file an extra time; prefer ``read_zone_lookup_typed``
+    for jobs, and this for exploring a new lookup file.
+    """
+    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+
+
 def read_zone_lookup_typed(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The zone lookup with ``LocationID`` as an integer.
 

@@ -65,6 +65,11 @@ CASES = [
     (profile.dedupe_trips, profile.DEDUPE_TRIPS_SQL),
     (profile.total_mismatch_by_month, profile.TOTAL_MISMATCH_BY_MONTH_SQL),
     (profile.trip_time_anomalies_by_month, profile.TRIP_TIME_ANOMALIES_BY_MONTH_SQL),
+    (trips.trips_in_month, trips.TRIPS_IN_MONTH_SQL),
+    (trips.tolled_trips, trips.TOLLED_TRIPS_SQL),
+    (trips.trips_with_calendar, trips.TRIPS_WITH_CALENDAR_SQL),
+    (summaries.window_means_from_sums, questions.WINDOW_AVERAGES_SQL),
+    (summaries.raw_window_counts, summaries.RAW_WINDOW_COUNTS_SQL),
     (pipelines.load_clean_trips, pipelines.LOAD_CLEAN_TRIPS_SQL),
     (pipelines.quarantine_rejected_trips, pipelines.QUARANTINE_REJECTED_TRIPS_SQL),
     (pipelines.write_trips_by_month, pipelines.WRITE_TRIPS_BY_MONTH_SQL),
