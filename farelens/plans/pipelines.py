@@ -61,16 +61,18 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"dropoff_year": F.year(DROPOFF), "dropoff_month": F.month(DROPOFF)})
 
 
-def time_clustered(df: DataFrame) -> DataFrame:
-    """Rows range-partitioned and sorted by drop-off time before a write.
-
-    Each task then holds one stretch of time, so it writes one or two month
-    partitions instead of a small file in every month, a month that holds a
-    third of all trips is split across many tasks like any other stretch,
-    and files carry tight drop-off ranges that let later readers skip row
-    groups.
+def time_clustered(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows laid out for writing: rebalanced on ``keys`` and sorted by them
+    and by drop-off time within each task.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks from
+    the real data: a month that holds a third of all trips is split over as
+    many tasks as its size needs, small months are packed together, and each
+    task writes few files.  Sorting by drop-off time gives every file tight
+    time ranges, so later readers can skip row groups; leading with the
+    partition columns keeps Spark's writer from sorting again.
     """
-    return df.repartitionByRange(F.col(DROPOFF)).sortWithinPartitions(DROPOFF)
+    return df.hint("rebalance", *keys).sortWithinPartitions(*keys, DROPOFF)
 
 
 def load_clean_trips(
@@ -107,7 +109,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str, table: str | None =
     replaces the table.  Returns the written rows."""
     table = table or new_run_dir(spark, "trips_by_month")
     month_rows = _with_month(clean_trips(TripTables(spark, data_dir).trips()))
-    write_partitioned(time_clustered(month_rows), table, ["dropoff_year", "dropoff_month"])
+    write_partitioned(time_clustered(month_rows, ("dropoff_year", "dropoff_month")), table, ["dropoff_year", "dropoff_month"])
     return read_result(spark, table, schema=MONTH_TABLE_SCHEMA)
 
 
