@@ -88,5 +88,6 @@ SPARSE_COLUMNS = [
 PERIOD_START = "2022-01-01 00:00:00"
 PERIOD_END = "2022-07-01 00:00:00"
 
-# The clock the original cluster ran on; the "_local" questions use it.
+# Wall clock of the "_local" questions: the stored clock read as UTC and
+# shown in Athens, as the trips were first analysed.
 LOCAL_ZONE = "Europe/Athens"

@@ -201,3 +201,23 @@ def test_local_period_as_utc_range_equals_exact_conversion(spark):
         fast = df.filter(in_local_period("t", start, end, LOCAL_ZONE)).count()
         exact = df.filter(in_period(local_clock("t", LOCAL_ZONE), start, end)).count()
         assert fast == exact, (start, end)
+
+
+def test_nan_is_the_largest_tip_and_passenger_count(spark, dataset):
+    nan = float("nan")
+    rows = [trip(tip_amount=v) for v in (3.0, nan, nan, 7.0)]
+    rows += [trip(tpep_dropoff_datetime=_ts(2022, 1, 2, 5), passenger_count=nan)]
+    rows += [trip(tpep_dropoff_datetime=_ts(2022, 1, 2, 6), passenger_count=6.0)]
+    folder = dataset(rows)
+    assert math.isnan(trips.max_tip_overall(spark, folder).first()["max_tip"])
+    at_max = [r["tip_amount"] for r in trips.rows_at_max_tip(spark, folder).collect()]
+    assert len(at_max) == 2 and all(math.isnan(v) for v in at_max)
+    sunday = [r for r in questions.peak_hours(spark, folder).collect() if r["dropoff_day"] == 1]
+    assert sunday[0]["dropoff_hour"] == 5 and math.isnan(sunday[0]["max_passenger_count"])
+
+
+def test_empty_input_gives_null_maximum_and_no_rows(spark, dataset):
+    folder = dataset([trip(tpep_dropoff_datetime=_ts(2023, 5, 1))])
+    assert trips.max_tip_overall(spark, folder).collect()[0]["max_tip"] is None
+    assert trips.rows_at_max_tip(spark, folder).count() == 0
+    assert questions.max_tolls_per_month(spark, folder).count() == 0
