@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 LOOKUP_BROADCAST_ROWS = 200_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (default
+    ``LOOKUP_BROADCAST_ROWS``).
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
     when the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    bound = LOOKUP_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
 
 
 def hinted(df: DataFrame, ok: bool) -> DataFrame:
@@ -34,7 +36,7 @@ def hinted(df: DataFrame, ok: bool) -> DataFrame:
     return F.broadcast(df) if ok else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows."""
     return hinted(df, fits_broadcast(df, max_rows))
 
@@ -55,12 +57,13 @@ class ZoneNames:
     and adds the broadcast hint on top, where the planner looks for it.
     """
 
-    def __init__(self, zones: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS):
+    def __init__(self, zones: DataFrame, max_rows: int | None = None):
+        bound = LOOKUP_BROADCAST_ROWS if max_rows is None else max_rows
         self.df = zone_ids(zones).filter(F.col("zone_name").isNotNull())
         # The whole lookup bounds the named ids; counting it unfiltered lets
         # Parquet answer from file footers.
-        self.rows = zones.limit(max_rows + 1).count()
-        self.small = self.rows <= max_rows
+        self.rows = zones.limit(bound + 1).count()
+        self.small = self.rows <= bound
 
     def side(self, *cols) -> DataFrame:
         return hinted(self.df.select(*cols), self.small)

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.operators.lookups import LOOKUP_BROADCAST_ROWS, fits_broadcast, hinted
+from farelens.operators import lookups
+from farelens.operators.lookups import fits_broadcast, hinted
 
 
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
@@ -89,9 +90,9 @@ def _bounded_aggregate(agg: DataFrame, max_groups: int | None) -> tuple[DataFram
     on executors that may be lost) and its size is checked.
     """
     if max_groups is not None:
-        return agg, max_groups <= LOOKUP_BROADCAST_ROWS
+        return agg, max_groups <= lookups.LOOKUP_BROADCAST_ROWS
     durable = agg.checkpoint(eager=True)
-    return durable, fits_broadcast(durable, LOOKUP_BROADCAST_ROWS)
+    return durable, fits_broadcast(durable)
 
 
 def top_k_per_group(
