@@ -2,25 +2,37 @@
 
 Rows are grouped on every column with Spark's grouping semantics: NULL
 matches NULL, NaN matches NaN (and -0.0 matches 0.0, as SQL equality has
-it).  Partial aggregation collapses repeats inside each task before the
-shuffle, so a row repeated a million times costs one row per task.
+it); the values returned are the stored ones.  Partial aggregation collapses
+repeats inside each task before the shuffle, so a row repeated a million
+times costs one row per task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """One row per distinct row, unchanged, with the number of stored copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    """One row per distinct row, unchanged, with the number of stored copies.
+
+    Grouping keys are normalised (-0.0 becomes 0.0), so floating-point
+    columns are returned from a ``first`` aggregate of the stored values
+    instead: a group of -0.0 copies stays -0.0.
+    """
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    stored = [F.first(c).alias(f"__stored_{c}") for c in df.columns if c in floats]
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies), *stored)
+    return grouped.select(
+        *[F.col(f"__stored_{c}").alias(c) if c in floats else F.col(c) for c in df.columns], copies
+    )
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``distinct_rows`` and ``repeated_rows``, the
     number of stored rows that repeat an earlier one."""
-    per_row = dedupe_rows(df, "__copies")
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     totals = per_row.agg(
         F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -221,3 +221,10 @@ def test_empty_input_gives_null_maximum_and_no_rows(spark, dataset):
     assert trips.max_tip_overall(spark, folder).collect()[0]["max_tip"] is None
     assert trips.rows_at_max_tip(spark, folder).count() == 0
     assert questions.max_tolls_per_month(spark, folder).count() == 0
+
+
+def test_dedupe_keeps_negative_zero_as_stored(spark, dataset):
+    rows = [trip(extra=-0.0, tip_amount=-0.0), trip(extra=-0.0, tip_amount=-0.0), trip(extra=0.0)]
+    out = profile.dedupe_trips(spark, dataset(rows)).collect()
+    signs = sorted((math.copysign(1.0, r["extra"]), r["copies"]) for r in out)
+    assert signs == [(-1.0, 2), (1.0, 1)]
