@@ -165,11 +165,19 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_trip_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole profile as (check, item, value) rows, saved to ``output``.
+    """The whole profile as (check, item, value) rows, saved to ``output``
+    (a fresh workspace folder when not given) and read back."""
+    return save(spark, trip_data_profile(spark, data_dir), "profile_trip_data", output)
+
+
+def trip_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (check, item, value) profile of ``profile_trip_data``, unsaved.
 
     The trips are read once: every count is computed per drop-off (year,
-    month), that small table is checkpointed, and the totals and the year
-    and month histograms are sums over it.
+    month), that small table is checkpointed to the shared folder, and the
+    totals and the year and month histograms are sums over it.  (Without
+    the checkpoint, column pruning would give each branch its own narrower
+    scan of the trips.)
     """
     tables = TripTables(spark, data_dir)
     trips = tables.trips()
@@ -204,7 +212,7 @@ def profile_trip_data(spark: SparkSession, data_dir: str, output: str | None = N
     profile = parts[0]
     for p in parts[1:]:
         profile = profile.unionByName(p)
-    return save(spark, profile, "profile_trip_data", output)
+    return profile
 
 
 # Money columns whose sum a trip's total_amount should equal.

@@ -63,3 +63,11 @@ def test_aggregations_combine_before_the_shuffle(spark, sf001):
     text = plan(summaries.route_trip_counts(spark, sf001))
     assert "partial_count" in text and "partial_sum" in text
     _no_python(text)
+
+
+def test_trip_profile_reads_the_trips_once(spark, sf001):
+    from farelens.plans.profile import trip_data_profile
+
+    text = plan(trip_data_profile(spark, sf001))
+    assert "taxi_trips" not in text
+    _no_python(text)
