@@ -69,7 +69,7 @@ def test_trip_profile_reads_the_trips_once(spark, sf001):
     from farelens.plans.profile import trip_data_profile
 
     text = plan(trip_data_profile(spark, sf001))
-    scans = [line for line in text.splitlines() if "FileScan" in line or "Scan parquet" in line]
-    assert not any("taxi_trips.parquet" in line for line in scans)
+    locations = [line for line in text.splitlines() if line.startswith("Location:")]
+    assert locations and not any("taxi_trips.parquet" in line for line in locations)
     assert "Scan ExistingRDD" in text
     _no_python(text)
