@@ -112,3 +112,21 @@ def test_daily_counts_and_late_report_account_for_every_clean_trip(spark, tmp_pa
     assert late, "stored order holds rows that arrive after their day closed"
     for day, trips in daily.items():
         assert trips + late.get(day, 0) == exact[day]
+
+
+def test_versioned_table_replays_rebuild_the_same_version(spark, tmp_path):
+    schema = "k string, v long"
+    table = VersionedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema)
+    assert table.latest() is None and table.read().count() == 0
+    table.write(spark.createDataFrame([("a", 1)], schema), 0)
+
+    def step(batch_id: int, rows: list) -> None:
+        previous = table.read_before(batch_id)
+        table.write(previous.unionByName(spark.createDataFrame(rows, schema)), batch_id)
+
+    step(1, [("b", 2)])
+    step(2, [("c", 3)])
+    step(2, [("c", 3)])  # a replayed batch starts again from version 1
+    assert table.latest() == 2
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(tuple(r) for r in table.read_before(2).collect()) == [("a", 1), ("b", 2)]
