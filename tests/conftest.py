@@ -70,7 +70,7 @@ def normalise(rows) -> list:
     return sorted(out, key=repr)
 
 
-# A valid clean trip; tests override only what they exercise.
+# A made-up clean trip for the tests; each test overrides only what it exercises.
 BASE_TRIP = {
     "VendorID": 1,
     "tpep_pickup_datetime": datetime(2022, 3, 10, 11, 50),
@@ -93,7 +93,7 @@ BASE_TRIP = {
     "airport_fee": 0.0,
 }
 
-# Zones for hand-built cases: two ids share 'Corona', one has no name.
+# Made-up zones for hand-built cases: two ids share 'Corona', one has no name.
 BASE_ZONES = [
     ("1", "Manhattan", "Battery Park", "Yellow Zone"),
     ("2", "Queens", "Corona", "Boro Zone"),
