@@ -43,6 +43,9 @@ JOBS = {
     "borough_window_averages": summaries.borough_window_averages,
     "tip_pct_by_payment_type": summaries.tip_pct_by_payment_type,
     "validate_trip_codes": summaries.validate_trip_codes,
+    "borough_flows": summaries.borough_flows,
+    "rate_code_summary": summaries.rate_code_summary,
+    "airport_trips_by_month": summaries.airport_trips_by_month,
     "approx_distinct_routes_by_month": approx.approx_distinct_routes_by_month,
     "approx_median_distance_by_window": approx.approx_median_distance_by_window,
     "approx_tip_pct_quantiles_by_weekday": approx.approx_tip_pct_quantiles_by_weekday,

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from farelens.functions.measures import tip_to_fare_pct
 from farelens.operators.lookups import (
     bounded_broadcast,
+    cross_zone_trips,
+    fits_broadcast,
+    hinted,
     is_cross_zone,
     with_zone_names,
-    cross_zone_trips,
+    zone_ids,
 )
 from farelens.operators.ranking import top_k_per_group, top_n
 from farelens.operators.windows import bounded_tumbling_window, tumbling_window
@@ -339,3 +342,80 @@ def raw_window_counts(
         .agg(F.count(F.lit(1)).alias("trips"))
         .orderBy("window_start")
     )
+
+
+BOROUGH_FLOWS_SQL = f"""WITH {CLEAN_TRIPS_CTE},
+boroughs AS (
+  SELECT CAST(TRY_CAST(LocationID AS INTEGER) AS BIGINT) AS location_id, Borough AS borough
+  FROM taxi_zones WHERE TRY_CAST(LocationID AS INTEGER) IS NOT NULL AND Borough IS NOT NULL
+)
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips,
+       avg(c.total_amount) AS avg_total_amount
+FROM clean c JOIN boroughs p ON c.PULocationID = p.location_id JOIN boroughs d ON c.DOLocationID = d.location_id
+GROUP BY 1, 2"""
+
+RATE_CODE_SUMMARY_SQL = f"""WITH {CLEAN_TRIPS_CTE},
+agg AS (SELECT RatecodeID, count(*) AS trips, avg(fare_amount) AS avg_fare_amount,
+               avg(trip_distance) AS avg_trip_distance FROM clean GROUP BY 1)
+SELECT a.RatecodeID, r.description, a.trips, a.avg_fare_amount, a.avg_trip_distance
+FROM agg a LEFT JOIN rate_codes r ON a.RatecodeID = CAST(r.RatecodeID AS DOUBLE)"""
+
+AIRPORT_TRIPS_BY_MONTH_SQL = f"""WITH {CLEAN_TRIPS_CTE}
+SELECT CAST(year(tpep_dropoff_datetime) AS INTEGER) AS dropoff_year,
+       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS dropoff_month,
+       count(*) AS trips, avg(trip_distance) AS avg_trip_distance, avg(total_amount) AS avg_total_amount
+FROM clean WHERE airport_fee > 0 GROUP BY 1, 2"""
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips and mean total per (pick-up borough, drop-off borough).
+
+    Ends whose id has no lookup row or a NULL borough leave the trip out.
+    Trips are first summed per id pair; the boroughs are attached to those
+    sums only.
+    """
+    tables = TripTables(spark, data_dir)
+    pairs = clean(spark, data_dir).groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total"), F.count("total_amount").alias("total_n")
+    )
+    boroughs = zone_ids(tables.zones()).filter(F.col("borough").isNotNull())
+    small = fits_broadcast(tables.zones())
+    pu = hinted(boroughs.select(F.col("location_id").alias("__pu"), F.col("borough").alias("pickup_borough")), small)
+    do = hinted(boroughs.select(F.col("location_id").alias("__do"), F.col("borough").alias("dropoff_borough")), small)
+    joined = pairs.join(pu, pairs["PULocationID"] == pu["__pu"]).join(do, F.col("DOLocationID") == do["__do"])
+    out = joined.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.sum("n").alias("trips"), F.sum("total").alias("total"), F.sum("total_n").alias("total_n")
+    )
+    return out.select(
+        "pickup_borough", "dropoff_borough", "trips", F.try_divide("total", "total_n").alias("avg_total_amount")
+    )
+
+
+def rate_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rate code among clean trips: its label from the rate lookup
+    (matched numerically, NULL when unlisted), trips, mean fare and mean
+    distance."""
+    tables = TripTables(spark, data_dir)
+    agg = clean(spark, data_dir).groupBy("RatecodeID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
+    )
+    labels = bounded_broadcast(
+        tables.rate_codes().select(F.col("RatecodeID").cast("double").alias("__code"), "description")
+    )
+    joined = agg.join(labels, agg["RatecodeID"] == labels["__code"], "left")
+    return joined.select("RatecodeID", "description", "trips", "avg_fare_amount", "avg_trip_distance")
+
+
+def airport_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop-off month, clean trips that paid the airport fee: trips,
+    mean distance and mean total."""
+    trips = clean(spark, data_dir).filter(F.col("airport_fee") > 0)
+    return trips.groupBy(
+        F.year(DROPOFF).alias("dropoff_year"), F.month(DROPOFF).alias("dropoff_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("trip_distance").alias("avg_trip_distance"),
+        F.avg("total_amount").alias("avg_total_amount"),
+    )

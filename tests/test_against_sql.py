@@ -70,6 +70,9 @@ CASES = [
     (trips.trips_with_calendar, trips.TRIPS_WITH_CALENDAR_SQL),
     (summaries.window_means_from_sums, questions.WINDOW_AVERAGES_SQL),
     (summaries.raw_window_counts, summaries.RAW_WINDOW_COUNTS_SQL),
+    (summaries.borough_flows, summaries.BOROUGH_FLOWS_SQL),
+    (summaries.rate_code_summary, summaries.RATE_CODE_SUMMARY_SQL),
+    (summaries.airport_trips_by_month, summaries.AIRPORT_TRIPS_BY_MONTH_SQL),
     (pipelines.load_clean_trips, pipelines.LOAD_CLEAN_TRIPS_SQL),
     (pipelines.quarantine_rejected_trips, pipelines.QUARANTINE_REJECTED_TRIPS_SQL),
     (pipelines.write_trips_by_month, pipelines.WRITE_TRIPS_BY_MONTH_SQL),
