@@ -228,3 +228,24 @@ def test_dedupe_keeps_negative_zero_as_stored(spark, dataset):
     out = profile.dedupe_trips(spark, dataset(rows)).collect()
     signs = sorted((math.copysign(1.0, r["extra"]), r["copies"]) for r in out)
     assert signs == [(-1.0, 2), (1.0, 1)]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    from farelens.plans import summaries
+
+    jobs = [
+        questions.top_tip_weekdays,
+        profile.profile_missing,
+        trips.trips_with_pickup_zone,
+        summaries.tip_pct_by_payment_type,
+        summaries.validate_trip_codes,
+    ]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = [sorted(map(repr, job(spark, odd).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
