@@ -34,6 +34,19 @@ def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}{suffix}"
 
 
+# Folders with at most this many files have every footer checked on its
+# own; larger folders rely on the merged check alone.
+PER_FILE_CHECK_LIMIT = 256
+
+
+def _schema_mismatch(path: str, stored: T.StructType, declared: T.StructType) -> str | None:
+    got = [(f.name, f.dataType) for f in stored.fields]
+    want = [(f.name, f.dataType) for f in declared.fields]
+    if got != want:
+        return f"{path}: stored schema {stored.simpleString()} differs from declared {declared.simpleString()}"
+    return None
+
+
 def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Fail unless every file under ``path`` has exactly the declared fields.
 
@@ -41,16 +54,22 @@ def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType)
     disagree on a type; the merged result must then equal the declared names
     and types, in order.  Spark lists and reads footers in parallel once a
     folder holds many files, so the check scales with the file count, not
-    with the data.
+    with the data.  A merge keeps the union of columns, so when the folder
+    holds at most ``PER_FILE_CHECK_LIMIT`` files (monthly files, say) each
+    footer is also checked on its own, which catches one file lacking a
+    column.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    got = [(f.name, f.dataType) for f in stored.fields]
-    want = [(f.name, f.dataType) for f in declared.fields]
-    if got != want:
-        raise SchemaMismatchError(
-            f"{path}: stored schema {stored.simpleString()} differs from declared "
-            f"{declared.simpleString()}"
-        )
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    problem = _schema_mismatch(path, merged.schema, declared)
+    if problem is None:
+        files = merged.inputFiles()
+        if 1 < len(files) <= PER_FILE_CHECK_LIMIT:
+            for f in files:
+                problem = _schema_mismatch(f, spark.read.parquet(f).schema, declared)
+                if problem:
+                    break
+    if problem:
+        raise SchemaMismatchError(problem)
 
 
 def read_trip_files(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:

@@ -123,3 +123,12 @@ def test_question_set_saves_each_result_and_log(spark, tmp_path, sf001):
     for r in summary:
         assert spark.read.parquet(r["output"]).count() == r["rows"]
         assert spark.read.json(r["log"]).count() == 1
+
+
+def test_one_monthly_file_missing_a_column_fails(spark, tmp_path, sf001):
+    folder = str(tmp_path / "months")
+    trips = read_trip_files(spark, f"{sf001}/taxi_trips.parquet")
+    trips.filter(F.month("tpep_dropoff_datetime") == 1).write.mode("append").parquet(folder)
+    trips.filter(F.month("tpep_dropoff_datetime") == 2).drop("airport_fee").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatchError):
+        read_trip_files(spark, folder)
