@@ -119,3 +119,28 @@ def instant_utc_date(instant: str | Column) -> Column:
     time zone."""
     col = F.col(instant) if isinstance(instant, str) else instant
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def in_month(
+    ts: str,
+    month: int,
+    start: str | datetime,
+    end: str | datetime,
+    zone: str | None = None,
+) -> Column:
+    """``ts`` falls in calendar month ``month`` of any year, within
+    ``[start, end)``, on the stored clock or on ``zone``'s clock.
+
+    Written as one half-open range per year instead of ``month(ts) = m``,
+    so the Parquet reader can skip every row group outside the month.
+    """
+    s, e = parse_wall_clock(start), parse_wall_clock(end)
+    cond = None
+    for year in range(s.year, e.year + 1):
+        lo = max(datetime(year, month, 1), s)
+        hi = min(datetime(year + (month == 12), month % 12 + 1, 1), e)
+        if lo >= hi:
+            continue
+        term = in_period(ts, lo, hi) if zone is None else in_local_period(ts, lo, hi, zone)
+        cond = term if cond is None else cond | term
+    return cond if cond is not None else F.lit(False)

@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.functions.calendar import in_month
 from farelens.functions.measures import tip_to_fare_pct
 from farelens.operators.lookups import cross_zone_trips, trips_to_zone
 from farelens.operators.ranking import rows_at_group_max, rows_at_max, top_k_per_group
 from farelens.operators.windows import relabel_local, tumbling_window, utc_tumbling_window
 from farelens.plans.common import clean, clock, months_in_period, save
-from farelens.schema import DROPOFF, LOCAL_ZONE
+from farelens.schema import DROPOFF, LOCAL_ZONE, PERIOD_END, PERIOD_START
 from farelens.sources.tables import TripTables
 
 # ---------------------------------------------------------------- SQL pieces
@@ -86,8 +87,8 @@ SELECT {TRIP_COLUMNS_SQL} FROM cand WHERE tip_amount = (SELECT max(tip_amount) F
 
 
 def _max_tip_in_zone(trips: DataFrame, zones: DataFrame, zone: str, month: int, tz: str | None) -> DataFrame:
-    candidates = trips_to_zone(trips.filter(F.month(clock(tz)) == month), zones, zone)
-    return rows_at_max(candidates, "tip_amount")
+    in_the_month = trips.filter(in_month(DROPOFF, month, PERIOD_START, PERIOD_END, tz))
+    return rows_at_max(trips_to_zone(in_the_month, zones, zone), "tip_amount")
 
 
 def max_tip_in_zone(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.calendar import local_clock
+from farelens.functions.calendar import in_month, local_clock
 from farelens.functions.measures import tip_to_fare_pct
 from farelens.operators.cleaning import filter_non_negative, filter_period
 from farelens.operators.lookups import ZoneNames, cross_zone_trips as _cross_zone_trips
@@ -20,7 +20,7 @@ from farelens.operators.lookups import with_pickup_zone
 from farelens.operators.ranking import rows_at_group_max, rows_at_max, with_group_max
 from farelens.plans.common import clean, months_in_period
 from farelens.plans.questions import CLEAN_TRIPS_CTE, TRIP_COLUMNS_SQL, ZONE_NAMES_CTE
-from farelens.schema import DROPOFF, LOCAL_ZONE, TRIP_COLUMNS
+from farelens.schema import DROPOFF, LOCAL_ZONE, PERIOD_END, PERIOD_START, TRIP_COLUMNS
 from farelens.sources.tables import TripTables
 
 READ_TRIP_FILES_SQL = f"SELECT {TRIP_COLUMNS_SQL} FROM taxi_trips"
@@ -192,8 +192,8 @@ FROM clean"""
 
 def trips_in_month(spark: SparkSession, data_dir: str, month: int = 3) -> DataFrame:
     """Clean trips whose drop-off month equals ``month`` (every year of the
-    period)."""
-    return clean(spark, data_dir).filter(F.month(DROPOFF) == month)
+    period), as a range the Parquet reader can skip row groups on."""
+    return clean(spark, data_dir).filter(in_month(DROPOFF, month, PERIOD_START, PERIOD_END))
 
 
 def tolled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

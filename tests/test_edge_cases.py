@@ -249,3 +249,19 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results["true"] == results["false"]
+
+
+def test_month_ranges_equal_calendar_month_on_both_clocks(spark):
+    from farelens.functions.calendar import in_month, local_clock
+
+    df = spark.sql(
+        "SELECT explode(sequence(TIMESTAMP_NTZ '2021-12-31 18:00:00', TIMESTAMP_NTZ '2022-07-01 06:00:00', "
+        "INTERVAL 37 MINUTES)) AS t"
+    )
+    start, end = "2022-01-01 00:00:00", "2022-07-01 00:00:00"
+    for m in (1, 3, 6, 10):
+        for zone in (None, LOCAL_ZONE):
+            clock = F.col("t") if zone is None else local_clock("t", zone)
+            exact = df.filter((clock >= F.lit(start).cast("timestamp_ntz")) & (clock < F.lit(end).cast("timestamp_ntz")))
+            exact = exact.filter(F.month(clock) == m).count()
+            assert df.filter(in_month("t", m, start, end, zone)).count() == exact, (m, zone)

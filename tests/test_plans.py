@@ -73,3 +73,11 @@ def test_trip_profile_reads_the_trips_once(spark, sf001):
     assert locations and not any("taxi_trips.parquet" in line for line in locations)
     assert "Scan ExistingRDD" in text
     _no_python(text)
+
+
+def test_month_filter_reaches_the_scan(spark, sf001):
+    from farelens.plans import trips
+
+    text = plan(trips.trips_in_month(spark, sf001))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
+    assert "2022-03-01" in pushed and "2022-04-01" in pushed
