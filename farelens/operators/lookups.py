@@ -60,8 +60,8 @@ class ZoneNames:
     def __init__(self, zones: DataFrame, max_rows: int | None = None):
         bound = LOOKUP_BROADCAST_ROWS if max_rows is None else max_rows
         self.df = zone_ids(zones).filter(F.col("zone_name").isNotNull())
-        # The whole lookup bounds the named ids; counting it unfiltered lets
-        # Parquet answer from file footers.
+        # The whole lookup bounds the named ids, and counting it unfiltered
+        # reads no column data.
         self.rows = zones.limit(bound + 1).count()
         self.small = self.rows <= bound
 
