@@ -9,24 +9,39 @@ times costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def is_negative_zero(col: str) -> Column:
+    """The value is -0.0 (which compares equal to 0.0)."""
+    return (F.col(col) == 0) & (F.col(col).cast("string") == F.lit("-0.0"))
+
+
 def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct row, unchanged, with the number of stored copies.
 
-    Grouping keys are normalised (-0.0 becomes 0.0), so floating-point
-    columns are returned from a ``first`` aggregate of the stored values
-    instead: a group of -0.0 copies stays -0.0.
+    Grouping keys are normalised (-0.0 becomes 0.0), so each row also
+    carries a small bit mask of the floating-point columns that hold -0.0;
+    the mask is aggregated with ``max`` (one integer in the shuffle) and
+    puts the sign back, so a group of -0.0 copies stays -0.0.
     """
-    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    stored = [F.first(c).alias(f"__stored_{c}") for c in df.columns if c in floats]
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies), *stored)
-    return grouped.select(
-        *[F.col(f"__stored_{c}").alias(c) if c in floats else F.col(c) for c in df.columns], copies
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    mask = F.lit(0)
+    for bit, c in enumerate(floats):
+        mask = mask.bitwiseOR(F.when(is_negative_zero(c), F.lit(1 << bit)).otherwise(F.lit(0)))
+    grouped = df.groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias(copies), F.max(mask).alias("__negative_zeros")
     )
+    restored = {
+        c: F.when(
+            (F.col("__negative_zeros").bitwiseAND(F.lit(1 << floats.index(c))) != 0) & (F.col(c) == 0),
+            F.lit(-0.0).cast(df.schema[c].dataType),
+        ).otherwise(F.col(c))
+        for c in floats
+    }
+    return grouped.select(*[restored[c].alias(c) if c in restored else F.col(c) for c in df.columns], copies)
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
