@@ -242,7 +242,8 @@ def start_late_trip_report(
     a row of micro-batch ``n`` is dropped when its day ended at or before
     the watermark of the batch before, i.e. the largest drop-off seen up to
     batch ``n - 2`` minus ``delay``.  Each batch records the running
-    maximum it saw and writes its report to its own partition
+    maximum it saw (so a batch reads two small records, however long the
+    stream has run) and writes its report to its own partition
     (``batch_id=n``), so a replayed batch overwrites rather than duplicates.
     """
     timed = _event_time(clean_trips(stream).select(DROPOFF))
@@ -250,15 +251,21 @@ def start_late_trip_report(
     progress_path = f"{output}/_progress"
     delay_us = _delay_micros(delay)
 
-    def report(batch: DataFrame, batch_id: int) -> None:
+    def running_max(batch_id: int):
+        """Largest event time (micros) seen up to ``batch_id``, or None."""
+        if batch_id < 0:
+            return None
         try:
-            seen = spark.read.parquet(progress_path).filter(F.col("batch_id") < batch_id)
-            latest, rule = seen.agg(
-                F.max("max_event_micros"),
-                F.max(F.when(F.col("batch_id") < batch_id - 1, F.col("max_event_micros"))),
-            ).first()
+            row = spark.read.parquet(f"{progress_path}/batch_id={batch_id}").first()
         except AnalysisException:
-            latest, rule = None, None
+            return None
+        return None if row is None else row["max_event_micros"]
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        # Batch ids are consecutive, so the two records needed are read
+        # directly: the running maximum after the previous batch, and the
+        # one before it, which sets the watermark late rows are judged by.
+        latest, rule = running_max(batch_id - 1), running_max(batch_id - 2)
         batch_max = batch.agg(F.max(F.unix_micros("__event_time")).alias("max_event_micros"))
         if latest is not None:
             batch_max = batch_max.select(

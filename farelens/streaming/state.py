@@ -52,10 +52,25 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._data(version))
 
+    def committed(self, version: int) -> bool:
+        """Whether ``version`` has been committed (one folder lookup)."""
+        try:
+            self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commit(version)).schema
+            return True
+        except AnalysisException:
+            return False
+
     def read_before(self, version: int) -> DataFrame:
         """Rows of the newest version committed before ``version``; empty
         when there is none.  A replayed batch thus always starts from the
-        same rows."""
+        same rows.
+
+        Micro-batch ids are consecutive, so the answer is normally
+        ``version - 1``, found with one lookup; only when that is missing is
+        the commit log scanned.
+        """
+        if version > 0 and self.committed(version - 1):
+            return self.read(version - 1)
         previous = self.latest(before=version)
         if previous is None:
             return self.spark.createDataFrame([], self.schema)
