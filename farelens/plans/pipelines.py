@@ -172,30 +172,46 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("question", T.StringType()),
         T.StructField("output", T.StringType()),
         T.StructField("log", T.StringType()),
+        T.StructField("status", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("seconds", T.DoubleType()),
         T.StructField("started_at", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
 
+class QuestionSetError(RuntimeError):
+    """Raised after a question-set run in which some questions failed."""
+
+
 def run_question_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the question set in sequence; each result goes to
-    ``output/<question>/result`` and its log (rows, seconds, start time) to
-    ``output/<question>/log``.  Returns one row per question."""
+    ``output/<question>/result`` and its log (status, rows, seconds, start
+    time, error) to ``output/<question>/log``.
+
+    A failing question does not stop the others: every question is tried
+    and logged, then the run raises ``QuestionSetError`` naming the
+    failures.  Returns one row per question.
+    """
     output = output or new_run_dir(spark, "question_set")
     records = []
     for name, job in QUESTION_SET.items():
         started = datetime.now().isoformat(timespec="seconds")
         t0 = time.perf_counter()
         result_path = f"{output}/{name}/result"
-        rows = job(spark, data_dir, output=result_path).count()
+        try:
+            rows, status, error = job(spark, data_dir, output=result_path).count(), "ok", None
+        except Exception as failure:  # logged below, raised after the other questions ran
+            rows, status, error = None, "failed", f"{type(failure).__name__}: {failure}"[:2000]
         seconds = round(time.perf_counter() - t0, 3)
         log_path = f"{output}/{name}/log"
-        entry = (name, result_path, log_path, rows, seconds, started)
+        entry = (name, result_path, log_path, status, rows, seconds, started, error)
         spark.createDataFrame([entry], RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(log_path)
         records.append(entry)
     summary = f"{output}/summary"
     spark.createDataFrame(records, RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(summary)
+    failed = [r[0] for r in records if r[3] != "ok"]
+    if failed:
+        raise QuestionSetError(f"questions failed: {', '.join(failed)}; logs under {output}")
     return spark.read.schema(RUN_LOG_SCHEMA).json(summary)
-

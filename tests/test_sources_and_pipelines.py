@@ -132,3 +132,17 @@ def test_one_monthly_file_missing_a_column_fails(spark, tmp_path, sf001):
     trips.filter(F.month("tpep_dropoff_datetime") == 2).drop("airport_fee").write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatchError):
         read_trip_files(spark, folder)
+
+
+def test_question_set_logs_a_failure_and_runs_the_rest(spark, tmp_path, sf001, monkeypatch):
+    def broken(spark, data_dir, output=None):
+        raise ValueError("made-up failure for the test")
+
+    monkeypatch.setitem(pipelines.QUESTION_SET, "q2_max_tolls_per_month", broken)
+    out = str(tmp_path / "run")
+    with pytest.raises(pipelines.QuestionSetError, match="q2_max_tolls_per_month"):
+        pipelines.run_question_set(spark, sf001, out)
+    logs = {r["question"]: r for r in spark.read.json(f"{out}/summary").collect()}
+    assert logs["q2_max_tolls_per_month"]["status"] == "failed"
+    assert "made-up failure" in logs["q2_max_tolls_per_month"]["error"]
+    assert all(r["status"] == "ok" for q, r in logs.items() if q != "q2_max_tolls_per_month")
