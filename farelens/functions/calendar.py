@@ -89,18 +89,6 @@ def tumbling_offset_seconds(origin: str | datetime, length: timedelta) -> int:
     return seconds % int(length.total_seconds())
 
 
-def year_month(ts: str | Column) -> list[Column]:
-    """``dropoff_year`` and ``dropoff_month`` (1-12) of a wall-clock column."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return [F.year(col).alias("dropoff_year"), F.month(col).alias("dropoff_month")]
-
-
-def weekday(ts: str | Column) -> Column:
-    """Weekday, 1 = Sunday to 7 = Saturday."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.dayofweek(col)
-
-
 _MICROS_PER_DAY = 86_400_000_000
 
 

@@ -38,11 +38,6 @@ def negative_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c) < 0).alias(c) for c in columns])
 
 
-def condition_count(df: DataFrame, cond: Column, out: str) -> DataFrame:
-    """One row: all rows and the rows meeting ``cond``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_true(cond)).alias(out))
-
-
 def histogram(df: DataFrame, key: Column, name: str, out: str = "trips") -> DataFrame:
     """Rows per value of ``key``; values without rows are absent."""
     return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias(out))

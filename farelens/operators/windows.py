@@ -71,38 +71,17 @@ def utc_tumbling_window(
     start_col: str = "window_start",
     end_col: str = "window_end",
 ) -> DataFrame:
-    """The windows of ``local_tumbling_window`` with bounds still on the
-    stored (UTC) clock: group on these, then ``relabel_local`` the few
-    aggregated rows instead of converting every input row."""
+    """Windows of exactly ``length`` that start at ``origin`` on ``zone``'s
+    wall clock, cut on the stored clock read as UTC (from the origin's UTC
+    instant), with the bounds still on that clock.
+
+    Group on these, then ``relabel_local`` the few aggregated rows instead
+    of converting every input row.  After a daylight-saving change the
+    local labels shift by the hour, as real fixed-length windows do.
+    """
     return tumbling_window(df, ts, length, wall_clock_to_utc(origin, zone), start_col, end_col)
 
 
 def relabel_local(df: DataFrame, zone: str, cols: tuple[str, ...] = ("window_start", "window_end")) -> DataFrame:
     """Restate UTC window bounds on ``zone``'s wall clock."""
     return df.withColumns({c: local_clock(c, zone) for c in cols})
-
-
-def local_tumbling_window(
-    df: DataFrame,
-    ts: str,
-    zone: str,
-    length: timedelta = FIFTEEN_DAYS,
-    origin: str | datetime = WINDOW_ORIGIN,
-    start_col: str = "window_start",
-    end_col: str = "window_end",
-) -> DataFrame:
-    """Windows of exactly ``length`` that start at ``origin`` on ``zone``'s
-    wall clock, with the bounds labelled on that clock.
-
-    The stored clock is read as UTC, so the windows are cut on it from the
-    origin's UTC instant and only the bounds are converted; after a daylight
-    saving change the local labels shift by the hour, as real fixed-length
-    windows do.
-    """
-    utc_origin = wall_clock_to_utc(origin, zone)
-    w = _window(ts, length, utc_origin)
-    return df.withColumn("__w", w).select(
-        *df.columns,
-        local_clock(F.col("__w.start"), zone).alias(start_col),
-        local_clock(F.col("__w.end"), zone).alias(end_col),
-    )
