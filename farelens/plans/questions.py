@@ -86,7 +86,12 @@ cand AS (
 SELECT {TRIP_COLUMNS_SQL} FROM cand WHERE tip_amount = (SELECT max(tip_amount) FROM cand)"""
 
 
-def _max_tip_in_zone(trips: DataFrame, zones: DataFrame, zone: str, month: int, tz: str | None) -> DataFrame:
+def trips_at_max_tip_in_zone(
+    trips: DataFrame, zones: DataFrame, zone: str = "Battery Park", month: int = 3, tz: str | None = None
+) -> DataFrame:
+    """Q1 on DataFrames: of the clean ``trips`` in ``month`` (on ``tz``'s
+    clock if given) that end in a zone named ``zone``, those with the
+    largest tip."""
     in_the_month = trips.filter(in_month(DROPOFF, month, PERIOD_START, PERIOD_END, tz))
     return rows_at_max(trips_to_zone(in_the_month, zones, zone), "tip_amount")
 
@@ -102,7 +107,7 @@ def max_tip_in_zone(
     tip is the largest among them; ties and repeats all returned."""
     trips = clean(spark, data_dir)
     zones = TripTables(spark, data_dir).zones()
-    return save(spark, _max_tip_in_zone(trips, zones, zone, month, None), "max_tip_in_zone", output)
+    return save(spark, trips_at_max_tip_in_zone(trips, zones, zone, month, None), "max_tip_in_zone", output)
 
 
 def max_tip_in_zone_local(
@@ -117,7 +122,7 @@ def max_tip_in_zone_local(
     rows keep their stored times."""
     trips = clean(spark, data_dir, zone=tz)
     zones = TripTables(spark, data_dir).zones()
-    return save(spark, _max_tip_in_zone(trips, zones, zone, month, tz), "max_tip_in_zone_local", output)
+    return save(spark, trips_at_max_tip_in_zone(trips, zones, zone, month, tz), "max_tip_in_zone_local", output)
 
 
 # ---------------------------------------------------------------------- Q2
@@ -133,7 +138,9 @@ best AS (SELECT y, m, max(tolls_amount) AS top FROM cand GROUP BY y, m)
 SELECT {TRIP_COLUMNS_SQL} FROM cand JOIN best USING (y, m) WHERE tolls_amount = top"""
 
 
-def _max_tolls_per_month(trips: DataFrame, tz: str | None) -> DataFrame:
+def trips_at_month_max_toll(trips: DataFrame, tz: str | None = None) -> DataFrame:
+    """Q2 on DataFrames: per (year, month) of the clean ``trips`` (on
+    ``tz``'s clock if given), those with the month's largest non-zero toll."""
     cal = clock(tz)
     candidates = trips.filter(F.col("tolls_amount") != 0).withColumns(
         {"__year": F.year(cal), "__month": F.month(cal)}
@@ -145,7 +152,7 @@ def _max_tolls_per_month(trips: DataFrame, tz: str | None) -> DataFrame:
 def max_tolls_per_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Q2: per drop-off (year, month), the clean trips with that month's
     largest non-zero toll; ties and repeats all returned."""
-    return save(spark, _max_tolls_per_month(clean(spark, data_dir), None), "max_tolls_per_month", output)
+    return save(spark, trips_at_month_max_toll(clean(spark, data_dir), None), "max_tolls_per_month", output)
 
 
 def max_tolls_per_month_local(
@@ -153,7 +160,7 @@ def max_tolls_per_month_local(
 ) -> DataFrame:
     """Q2 with months judged on ``tz``'s wall clock."""
     trips = clean(spark, data_dir, zone=tz)
-    return save(spark, _max_tolls_per_month(trips, tz), "max_tolls_per_month_local", output)
+    return save(spark, trips_at_month_max_toll(trips, tz), "max_tolls_per_month_local", output)
 
 
 # ---------------------------------------------------------------------- Q3
@@ -186,7 +193,8 @@ SELECT timezone('Europe/Athens', timezone('UTC', utc_start)) AS window_start,
 FROM w GROUP BY utc_start ORDER BY utc_start"""
 
 
-def _window_means(windowed: DataFrame) -> DataFrame:
+def window_means(windowed: DataFrame) -> DataFrame:
+    """Mean distance and mean total per window, sorted by window start."""
     return (
         windowed.groupBy("window_start", "window_end")
         .agg(
@@ -203,7 +211,7 @@ def window_averages(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = TripTables(spark, data_dir)
     crossed = cross_zone_trips(clean(spark, data_dir), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
-    return save(spark, _window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output)
+    return save(spark, window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output)
 
 
 def window_averages_local(
@@ -214,7 +222,7 @@ def window_averages_local(
     tables = TripTables(spark, data_dir)
     crossed = cross_zone_trips(clean(spark, data_dir, zone=tz), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
-    means = _window_means(utc_tumbling_window(narrow, DROPOFF, tz))
+    means = window_means(utc_tumbling_window(narrow, DROPOFF, tz))
     return save(spark, relabel_local(means, tz), "window_averages_local", output)
 
 

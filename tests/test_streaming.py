@@ -60,7 +60,7 @@ def test_maintained_max_tolls_match_batch_after_restart(spark, tmp_path, data_ro
     for i in (1, 2, 3):
         arrive(i)
     S.run_until_caught_up(S.start_max_tolls_per_month(trip_stream(spark, incoming), result, ck, available_now=True))
-    batch = questions._max_tolls_per_month(clean_trips(read_trip_files(spark, source)), None)
+    batch = questions.trips_at_month_max_toll(clean_trips(read_trip_files(spark, source)), None)
     assert normalise(result.read().select(*TRIP_COLUMNS).collect()) == normalise(batch.collect())
 
 
