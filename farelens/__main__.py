@@ -3,13 +3,15 @@
     python -m farelens run window_averages --data hdfs:///taxi --output hdfs:///out/q3
     python -m farelens run profile_trip_data --data /data/taxi --output /out/profile
     python -m farelens ingest --source /landing/trips --table /tables/clean \\
-        --quarantine /tables/quarantine --checkpoint /chk/ingest
+        --quarantine /tables/quarantine --checkpoint /chk/ingest [--once]
     python -m farelens list
 
 ``run`` saves the job's result to ``--output`` (Parquet, or CSV with a
 header); jobs that write their own tables take ``--output`` (or ``--table``
 and ``--quarantine``) as their destination.  ``ingest`` keeps appending clean
-trips from a landing folder until stopped.  Session settings (master,
+trips from a landing folder until stopped, or with ``--once`` takes the files
+present and stops (for runs started by a scheduler; the checkpoint makes
+each run continue where the last one ended).  Session settings (master,
 memory, ``spark.checkpoint.dir``) come from the environment, e.g.
 ``PYSPARK_SUBMIT_ARGS`` or ``spark-defaults.conf``; nothing here changes them.
 """
@@ -43,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("source", "table", "quarantine", "checkpoint"):
         ingest.add_argument(f"--{name}", required=True)
     ingest.add_argument("--interval", default="1 minute")
+    ingest.add_argument("--once", action="store_true", help="process the files present, then stop")
     return parser
 
 
@@ -81,11 +84,17 @@ def main(argv: list[str] | None = None) -> None:
         from farelens.streaming.jobs import start_clean_ingest
         from farelens.streaming.sources import trip_stream
 
+        from farelens.streaming.jobs import run_until_caught_up
+
         queries = start_clean_ingest(
-            trip_stream(spark, args.source), args.table, args.quarantine, args.checkpoint, interval=args.interval
+            trip_stream(spark, args.source),
+            args.table,
+            args.quarantine,
+            args.checkpoint,
+            available_now=args.once,
+            interval=args.interval,
         )
-        for q in queries:
-            q.awaitTermination()
+        run_until_caught_up(*queries)
 
 
 if __name__ == "__main__":
