@@ -371,23 +371,19 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips and mean total per (pick-up borough, drop-off borough).
 
     Ends whose id has no lookup row or a NULL borough leave the trip out.
-    Trips are first summed per id pair; the boroughs are attached to those
-    sums only.
+    Both boroughs come from broadcast joins (the lookup's size is checked
+    first), so no trip row is shuffled; only the partial aggregates are.
     """
     tables = TripTables(spark, data_dir)
-    pairs = clean(spark, data_dir).groupBy("PULocationID", "DOLocationID").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total"), F.count("total_amount").alias("total_n")
-    )
-    boroughs = zone_ids(tables.zones()).filter(F.col("borough").isNotNull())
-    small = fits_broadcast(tables.zones())
+    zones = tables.zones()
+    boroughs = zone_ids(zones).filter(F.col("borough").isNotNull())
+    small = fits_broadcast(zones)
     pu = hinted(boroughs.select(F.col("location_id").alias("__pu"), F.col("borough").alias("pickup_borough")), small)
     do = hinted(boroughs.select(F.col("location_id").alias("__do"), F.col("borough").alias("dropoff_borough")), small)
-    joined = pairs.join(pu, pairs["PULocationID"] == pu["__pu"]).join(do, F.col("DOLocationID") == do["__do"])
-    out = joined.groupBy("pickup_borough", "dropoff_borough").agg(
-        F.sum("n").alias("trips"), F.sum("total").alias("total"), F.sum("total_n").alias("total_n")
-    )
-    return out.select(
-        "pickup_borough", "dropoff_borough", "trips", F.try_divide("total", "total_n").alias("avg_total_amount")
+    trips = clean(spark, data_dir).select("PULocationID", "DOLocationID", "total_amount")
+    joined = trips.join(pu, trips["PULocationID"] == pu["__pu"]).join(do, F.col("DOLocationID") == do["__do"])
+    return joined.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total_amount")
     )
 
 
