@@ -33,14 +33,23 @@ def months_in_period(start: str | datetime = PERIOD_START, end: str | datetime =
     return (e.year - s.year) * 12 + (e.month - s.month) + 1
 
 
-def save(spark: SparkSession, df: DataFrame, job: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
+def save(
+    spark: SparkSession,
+    df: DataFrame,
+    job: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+    ordered: bool = False,
+) -> DataFrame:
     """Write a job's result to ``output`` (a fresh folder under the workspace
     when not given) and return the saved rows, read back lazily.
 
     The question results are small but come out of scan-sized stages; the
     ``rebalance`` hint lets adaptive execution pack them into a few files
-    instead of one per task that found a row.
+    instead of one per task that found a row.  An ``ordered`` result (one
+    that ends in a global sort) is written as sorted, which already packs it
+    into a few range partitions.
     """
     path = output or new_run_dir(spark, job)
-    write_result(df.hint("rebalance"), path, fmt)
+    write_result(df if ordered else df.hint("rebalance"), path, fmt)
     return read_result(spark, path, fmt, schema=df.schema)

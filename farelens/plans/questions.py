@@ -211,7 +211,7 @@ def window_averages(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = TripTables(spark, data_dir)
     crossed = cross_zone_trips(clean(spark, data_dir), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
-    return save(spark, window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output)
+    return save(spark, window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output, ordered=True)
 
 
 def window_averages_local(
@@ -223,7 +223,7 @@ def window_averages_local(
     crossed = cross_zone_trips(clean(spark, data_dir, zone=tz), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
     means = window_means(utc_tumbling_window(narrow, DROPOFF, tz))
-    return save(spark, relabel_local(means, tz), "window_averages_local", output)
+    return save(spark, relabel_local(means, tz), "window_averages_local", output, ordered=True)
 
 
 # ---------------------------------------------------------------------- Q4
@@ -269,7 +269,7 @@ def peak_hours(spark: SparkSession, data_dir: str, k: int = 3, output: str | Non
     """Q4: per drop-off weekday, the ``k`` hours whose largest single-trip
     passenger count is highest (a maximum, not a sum)."""
     result = rank_peak_hours(weekday_hour_max(clean(spark, data_dir)), k)
-    return save(spark, result, "peak_hours", output)
+    return save(spark, result, "peak_hours", output, ordered=True)
 
 
 def peak_hours_local(
@@ -277,7 +277,7 @@ def peak_hours_local(
 ) -> DataFrame:
     """Q4 with weekday and hour read on ``tz``'s clock."""
     result = rank_peak_hours(weekday_hour_max(clean(spark, data_dir, zone=tz), tz), k)
-    return save(spark, result, "peak_hours_local", output)
+    return save(spark, result, "peak_hours_local", output, ordered=True)
 
 
 # ---------------------------------------------------------------------- Q5
@@ -328,13 +328,13 @@ def top_tip_weekdays(spark: SparkSession, data_dir: str, k: int = 5, output: str
     """Q5: per drop-off month, the ``k`` weekdays with the highest mean
     per-trip tip-to-fare percentage (a mean of ratios, not a ratio of sums)."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir), "weekday"), k)
-    return save(spark, result, "top_tip_weekdays", output)
+    return save(spark, result, "top_tip_weekdays", output, ordered=True)
 
 
 def top_tip_days(spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
     """Q5 by day of the month instead of weekday."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir), "day"), k)
-    return save(spark, result, "top_tip_days", output)
+    return save(spark, result, "top_tip_days", output, ordered=True)
 
 
 def top_tip_weekdays_local(
@@ -342,4 +342,4 @@ def top_tip_weekdays_local(
 ) -> DataFrame:
     """Q5 with month and weekday read on ``tz``'s clock."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir, zone=tz), "weekday", tz), k)
-    return save(spark, result, "top_tip_weekdays_local", output)
+    return save(spark, result, "top_tip_weekdays_local", output, ordered=True)
