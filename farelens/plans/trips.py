@@ -81,8 +81,9 @@ FROM taxi_trips"""
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored trip rows under the declared 19-column schema."""
-    return TripTables(spark, data_dir).trips()
+    """All stored trip rows under the declared 19-column schema, every
+    file's footer checked against it."""
+    return TripTables(spark, data_dir, per_file=True).trips()
 
 
 def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

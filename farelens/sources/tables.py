@@ -47,21 +47,21 @@ def _schema_mismatch(path: str, stored: T.StructType, declared: T.StructType) ->
     return None
 
 
-def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType, per_file: bool = False) -> None:
     """Fail unless every file under ``path`` has exactly the declared fields.
 
     Footers are merged with ``mergeSchema``, which itself fails on files that
     disagree on a type; the merged result must then equal the declared names
     and types, in order.  Spark lists and reads footers in parallel once a
     folder holds many files, so the check scales with the file count, not
-    with the data.  A merge keeps the union of columns, so when the folder
-    holds at most ``PER_FILE_CHECK_LIMIT`` files (monthly files, say) each
-    footer is also checked on its own, which catches one file lacking a
-    column.
+    with the data.  A merge keeps the union of columns, so with
+    ``per_file`` (ingest jobs) and at most ``PER_FILE_CHECK_LIMIT`` files
+    each footer is also checked on its own, which catches one file lacking
+    a column; that costs a footer read on the driver per file.
     """
     merged = spark.read.option("mergeSchema", "true").parquet(path)
     problem = _schema_mismatch(path, merged.schema, declared)
-    if problem is None:
+    if problem is None and per_file:
         files = merged.inputFiles()
         if 1 < len(files) <= PER_FILE_CHECK_LIMIT:
             for f in files:
@@ -72,13 +72,14 @@ def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType)
         raise SchemaMismatchError(problem)
 
 
-def read_trip_files(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str, validate: bool = True, per_file: bool = False) -> DataFrame:
     """All trip files under ``path`` as one table under the declared schema.
 
-    Nothing is filtered, cast to other values or de-duplicated.
+    Nothing is filtered, cast to other values or de-duplicated.  With
+    ``per_file`` every footer of a small folder is checked on its own too.
     """
     if validate:
-        check_parquet_schema(spark, path, TRIP_SCHEMA)
+        check_parquet_schema(spark, path, TRIP_SCHEMA, per_file)
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
@@ -153,16 +154,17 @@ def read_rate_codes(spark: SparkSession, path: str) -> DataFrame:
 class TripTables:
     """The four tables of one dataset folder, read on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, validate: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, validate: bool = True, per_file: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.validate = validate
+        self.per_file = per_file
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
 
     def trips(self) -> DataFrame:
-        return read_trip_files(self.spark, self.path("taxi_trips"), self.validate)
+        return read_trip_files(self.spark, self.path("taxi_trips"), self.validate, self.per_file)
 
     def zones(self) -> DataFrame:
         return read_zone_lookup(self.spark, self.path("taxi_zones"))

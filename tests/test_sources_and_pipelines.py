@@ -131,7 +131,7 @@ def test_one_monthly_file_missing_a_column_fails(spark, tmp_path, sf001):
     trips.filter(F.month("tpep_dropoff_datetime") == 1).write.mode("append").parquet(folder)
     trips.filter(F.month("tpep_dropoff_datetime") == 2).drop("airport_fee").write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatchError):
-        read_trip_files(spark, folder)
+        read_trip_files(spark, folder, per_file=True)
 
 
 def test_question_set_logs_a_failure_and_runs_the_rest(spark, tmp_path, sf001, monkeypatch):
