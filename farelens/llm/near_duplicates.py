@@ -28,7 +28,14 @@ from farelens.llm.components import connected_components
 from farelens.llm.words import NOT_SPACE, hashed_words, mix
 from farelens.sources.workspace import new_run_dir
 
-SKETCH_BITS = 1024
+#: Candidates get sketches of so many MinHash samples, folded into so many bits.
+SKETCH_SAMPLES = 768
+SKETCH_BITS = 2048
+#: Pairs left apart are checked in this order: first those whose sketches
+#: promise a link, at last all that could have one.  Links found early join
+#: groups, so that few of their pairs are left.  In standard deviations of the
+#: differing samples; the last leaves room for samples that share a bit, too.
+PASSES = (-1, 0.5, 7)
 #: Chance that the bands miss a pair of just the wanted similarity.
 MISSED = 1e-5
 
@@ -49,12 +56,12 @@ class Rule:
     def bands(self) -> int:
         return ceil(log(MISSED) / log(1 - (self.percent / 100) ** self.band_rows))
 
-    @property
-    def most_bits(self) -> int:
-        """Differing sketch bits of pairs worth an exact check: what five
-        standard deviations more differing samples than expected give."""
-        samples, apart = self.bands * self.band_rows, 1 - self.percent / 100
-        differing = samples * apart + 5 * sqrt(samples * apart * (1 - apart))
+    def most_bits(self, deviations: float) -> int:
+        """Sketch bits that differ between two sets of just the wanted
+        similarity if so many standard deviations more MinHash samples than
+        expected differ."""
+        samples, apart = SKETCH_SAMPLES, 1 - self.percent / 100
+        differing = samples * apart + deviations * sqrt(samples * apart * (1 - apart))
         return ceil(SKETCH_BITS / 2 * (1 - exp(-4 * differing / SKETCH_BITS)))
 
 
@@ -86,54 +93,72 @@ def set_key(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], ">u8").tobytes()
 
 
-class Signer:
-    """MinHash bands and odd sketches of shingle sets."""
+class MinHash:
+    """The least of a set under many hash functions."""
 
-    def __init__(self, rule: Rule):
-        self._shape = rule.bands, rule.band_rows
+    def __init__(self, samples: int):
         random = np.random.default_rng(7)
-        n = rule.bands * rule.band_rows
-        self._factors = random.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self._salts = random.integers(0, 2**63, n, dtype=np.uint64)
+        self._factors = random.integers(0, 2**63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self._salts = random.integers(0, 2**63, samples, dtype=np.uint64)
 
-    def sign(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One key for each band, and the sketch as 64-bit integers."""
+    def samples(self, shingles: np.ndarray) -> np.ndarray:
         least = np.full(len(self._factors), 2**64 - 1, np.uint64)
-        for at in range(0, len(shingles), 1024):
-            np.minimum(least, (shingles[at : at + 1024] * self._factors[:, None]).min(axis=1), out=least)
-        salted = mix(least ^ self._salts)
-        bands = mix(salted.reshape(self._shape).sum(axis=1, dtype=np.uint64))
-        odd = np.bincount((salted >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
-        return bands.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+        for at in range(0, len(shingles), 256):
+            np.minimum(least, (shingles[at : at + 256] * self._factors[:, None]).min(axis=1), out=least)
+        return mix(least ^ self._salts)
+
+
+def band_keys(samples: np.ndarray, rule: Rule) -> np.ndarray:
+    """One key for each band of samples."""
+    return mix(samples.reshape(rule.bands, rule.band_rows).sum(axis=1, dtype=np.uint64)).view(np.int64)
+
+
+def odd_sketch(samples: np.ndarray) -> np.ndarray:
+    """The parity of how many samples fall on each bit, as 64-bit integers."""
+    odd = np.bincount((samples >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def sign_documents(docs: DataFrame, rule: Rule) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_key, bands and sketch of every row."""
+    """doc_id, text_key, n_shingles, set_key and bands of every row."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = Signer(rule)
+        minhash = MinHash(rule.bands * rule.band_rows)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 sets = shingle_sets(part.column(2), rule.words)
-                signed = [signer.sign(s) if len(s) else (None, None) for s in sets]
+                bands = [band_keys(minhash.samples(s), rule) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(1),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(map(set_key, sets), pa.binary()),
-                        pa.array([b for b, _ in signed], pa.list_(pa.int64())),
-                        pa.array([s for _, s in signed], pa.list_(pa.int64())),
+                        pa.array(bands, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "sketch"],
+                    names=["doc_id", "text_key", "n_shingles", "set_key", "bands"],
                 )
 
-    longs = ArrayType(LongType())
     schema = rows.select("doc_id", "text_key").schema.add("n_shingles", "long").add("set_key", "binary")
-    schema = schema.add("bands", longs).add("sketch", longs)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema.add("bands", ArrayType(LongType())))
+
+
+def sketch_texts(texts: DataFrame, rule: Rule) -> DataFrame:
+    """``texts`` (set_key, text) with their odd sketches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minhash = MinHash(SKETCH_SAMPLES)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                sketches = [odd_sketch(minhash.samples(s)) for s in shingle_sets(part.column(1), rule.words)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(sketches, pa.list_(pa.int64()))], names=["set_key", "text", "sketch"]
+                )
+
+    return texts.mapInArrow(run, "set_key binary, text string, sketch array<long>")
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -184,46 +209,55 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
 
     signed = stored(sign_documents(docs, rule), "signatures")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
-    nodes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(first, F.first(F.struct("bands", "sketch")).alias("signature"))
-    nodes = stored(nodes.select("set_key", "first", "signature.*"), "nodes")
+    nodes = signed.where("set_key IS NOT NULL").groupBy("set_key").agg(first, F.first("bands").alias("bands"))
+    nodes = stored(nodes, "nodes")
 
     in_buckets = nodes.select("set_key", F.explode("bands").alias("bucket"))
     shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(in_buckets.join(shared, "bucket"), "members")
 
-    # the best-connected node of each bucket is compared with all the others
     standing = members.groupBy("set_key").agg(F.sum("size").alias("standing"))
-    standing = stored(standing.join(nodes.select("set_key", "first", "sketch"), "set_key"), "standing")
+    standing = stored(standing.join(nodes.select("set_key", "first"), "set_key"), "standing")
+    ids = standing.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
+    found = docs.select("doc_id", "text").join(
+        ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    )
+    texts = stored(sketch_texts(found.select("set_key", "text").dropDuplicates(["set_key"]), rule), "texts")
+    sketches = texts.select("set_key", "sketch")
+
+    # the best-connected node of each bucket stands in for it; every node is
+    # compared with the best of those that it meets
     hubs = (
         members.join(standing.select("set_key", "standing"), "set_key")
         .groupBy("bucket").agg(F.max(F.struct("standing", "set_key")).alias("hub"))
-        .select("bucket", F.col("hub.set_key").alias("b"))
+        .select("bucket", "hub.standing", F.col("hub.set_key").alias("b"))
     )
-    pairs = members.join(hubs, "bucket").where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct()
-    sketches_a = standing.select(F.col("set_key").alias("a"), F.col("sketch").alias("a_sketch"))
-    sketches_b = standing.select(F.col("set_key").alias("b"), F.col("sketch").alias("b_sketch"))
-    alike = differing_bits(F.col("a_sketch"), F.col("b_sketch")) <= rule.most_bits
-    pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike).select("a", "b")
+    best = F.max(F.struct("standing", "b")).alias("best")
+    pairs = members.join(hubs, "bucket").where("set_key <> b").groupBy(F.col("set_key").alias("a")).agg(best).select("a", "best.b")
+    sketches_a = sketches.select(F.col("set_key").alias("a"), F.col("sketch").alias("a_sketch"))
+    sketches_b = sketches.select(F.col("set_key").alias("b"), F.col("sketch").alias("b_sketch"))
+
+    def alike(deviations: float) -> Column:
+        return differing_bits(F.col("a_sketch"), F.col("b_sketch")) <= rule.most_bits(deviations)
+
+    pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike(PASSES[-1])).select("a", "b")
 
-    ids = standing.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
-    found = docs.select("doc_id", "text").join(
-        ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    )
-    texts = stored(found.select("set_key", "text").dropDuplicates(["set_key"]), "texts")
     links = stored(confirmed(pairs, texts, rule), "links")
     roots = connected_components(links)
 
-    # what is left apart within a bucket is compared with each other
-    placed = members.join(roots, F.col("set_key") == F.col("node"), "left").select(
-        "bucket", "set_key", F.coalesce("root", "set_key").alias("root")
-    )
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = stored(placed.join(split.select("bucket"), "bucket").join(standing.select("set_key", "sketch"), "set_key"), "apart")
-    a = apart.select("bucket", F.col("set_key").alias("a"), F.col("root").alias("a_root"), F.col("sketch").alias("a_sketch"))
-    b = apart.select("bucket", F.col("set_key").alias("b"), F.col("root").alias("b_root"), F.col("sketch").alias("b_sketch"))
-    rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & alike).select("a", "b").distinct()
-    more = stored(confirmed(rest, texts, rule), "more_links")
-    roots = stored(connected_components(links.unionByName(more)), "roots")
+    # then nodes of one bucket that are still in different components
+    for deviations in PASSES:
+        placed = members.join(roots, F.col("set_key") == F.col("node"), "left").select(
+            "bucket", "set_key", F.coalesce("root", "set_key").alias("root")
+        )
+        split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        apart = stored(placed.join(split.select("bucket"), "bucket").join(sketches, "set_key"), "apart")
+        a = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "root", "sketch")])
+        b = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "root", "sketch")])
+        rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & alike(deviations))
+        rest = rest.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
+        links = links.unionByName(stored(confirmed(rest, texts, rule), "more_links"))
+        roots = stored(connected_components(links), "roots")
 
     placed = nodes.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first", F.coalesce("root", "set_key").alias("root")
