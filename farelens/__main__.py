@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("source", "table", "quarantine", "checkpoint"):
         ingest.add_argument(f"--{name}", required=True)
     ingest.add_argument("--interval", default="1 minute")
+    ingest.add_argument("--files-per-batch", type=int, help="most files that one micro-batch takes in (default: all that wait)")
     ingest.add_argument("--once", action="store_true", help="process the files present, then stop")
     return parser
 
@@ -87,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
         from farelens.streaming.jobs import run_until_caught_up
 
         queries = start_clean_ingest(
-            trip_stream(spark, args.source),
+            trip_stream(spark, args.source, args.files_per_batch),
             args.table,
             args.quarantine,
             args.checkpoint,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import lookups
 from farelens.operators.lookups import fits_broadcast, hinted
+from farelens.sources.workspace import workspace_root
 
 
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
@@ -91,6 +92,7 @@ def _bounded_aggregate(agg: DataFrame, max_groups: int | None) -> tuple[DataFram
     """
     if max_groups is not None:
         return agg, max_groups <= lookups.LOOKUP_BROADCAST_ROWS
+    workspace_root(agg.sparkSession)  # names the checkpoint folder if the session has none yet
     durable = agg.checkpoint(eager=True)
     return durable, fits_broadcast(durable)
 

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.calendar import local_clock, tumbling_offset_seconds, wall_clock_to_utc
+from farelens.functions.calendar import local_clock, parse_wall_clock, tumbling_offset_seconds, wall_clock_to_utc
 
 FIFTEEN_DAYS = timedelta(days=15)
 WINDOW_ORIGIN = "2022-01-01 00:00:00"
@@ -54,8 +54,15 @@ def bounded_tumbling_window(
     end_col: str = "window_end",
 ) -> DataFrame:
     """As ``tumbling_window``, keeping only windows that start in
-    ``[origin, until)``."""
-    out = tumbling_window(df, ts, length, origin, start_col, end_col)
+    ``[origin, until)``.
+
+    The same bounds, as a range of ``ts``, reach the scan and let it skip
+    what lies outside all of the windows.
+    """
+    rows = df.filter(F.col(ts) >= F.lit(origin).cast("timestamp_ntz"))
+    if until is not None:
+        rows = rows.filter(F.col(ts) < F.lit(parse_wall_clock(until) + length).cast("timestamp_ntz"))
+    out = tumbling_window(rows, ts, length, origin, start_col, end_col)
     cond = F.col(start_col) >= F.lit(origin).cast("timestamp_ntz")
     if until is not None:
         cond = cond & (F.col(start_col) < F.lit(until).cast("timestamp_ntz"))

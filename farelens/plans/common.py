@@ -39,17 +39,17 @@ def save(
     job: str,
     output: str | None = None,
     fmt: str = "parquet",
-    ordered: bool = False,
+    order: list[Column | str] | None = None,
 ) -> DataFrame:
     """Write a job's result to ``output`` (a fresh folder under the workspace
     when not given) and return the saved rows, read back lazily.
 
     The question results are small but come out of scan-sized stages; the
     ``rebalance`` hint lets adaptive execution pack them into a few files
-    instead of one per task that found a row.  An ``ordered`` result (one
-    that ends in a global sort) is written as sorted, which already packs it
-    into a few range partitions.
+    instead of one per task that found a row.  Files have no order among
+    them, so a result with an ``order`` is sorted again as it is read.
     """
     path = output or new_run_dir(spark, job)
-    write_result(df if ordered else df.hint("rebalance"), path, fmt)
-    return read_result(spark, path, fmt, schema=df.schema)
+    write_result(df.hint("rebalance"), path, fmt)
+    saved = read_result(spark, path, fmt, schema=df.schema)
+    return saved.orderBy(*order) if order else saved

@@ -90,7 +90,7 @@ def load_clean_trips(
     base = new_run_dir(spark, "load_clean_trips") if table is None or quarantine is None else None
     table = table or f"{base}/clean"
     quarantine = quarantine or f"{base}/quarantine"
-    raw = TripTables(spark, data_dir, per_file=True).trips()
+    raw = TripTables(spark, data_dir).trips()
     write_result(clean_trips(raw), table)
     write_result(rejected_trips(raw), quarantine)
     return read_result(spark, table, schema=TRIP_SCHEMA)
@@ -100,7 +100,7 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, quarantine: st
     """The stored rows that fail the cleaning rule, each with the first rule
     it breaks, written to a quarantine folder and read back."""
     quarantine = quarantine or new_run_dir(spark, "quarantine_rejected_trips")
-    write_result(rejected_trips(TripTables(spark, data_dir, per_file=True).trips()), quarantine)
+    write_result(rejected_trips(TripTables(spark, data_dir).trips()), quarantine)
     return read_result(spark, quarantine, schema=QUARANTINE_SCHEMA)
 
 
@@ -108,7 +108,7 @@ def write_trips_by_month(spark: SparkSession, data_dir: str, table: str | None =
     """Write the clean trips partitioned by drop-off year and month; a rerun
     replaces the table.  Returns the written rows."""
     table = table or new_run_dir(spark, "trips_by_month")
-    month_rows = _with_month(clean_trips(TripTables(spark, data_dir, per_file=True).trips()))
+    month_rows = _with_month(clean_trips(TripTables(spark, data_dir).trips()))
     write_partitioned(time_clustered(month_rows, ("dropoff_year", "dropoff_month")), table, ["dropoff_year", "dropoff_month"])
     return read_result(spark, table, schema=MONTH_TABLE_SCHEMA)
 
@@ -139,7 +139,7 @@ def backfill_month(
         write_trips_by_month(spark, data_dir, table)
     start = datetime(year, month, 1)
     end = datetime(year + (month == 12), month % 12 + 1, 1)
-    raw = TripTables(spark, data_dir, per_file=True).trips()
+    raw = TripTables(spark, data_dir).trips()
     month_rows = clean_trips(raw).filter(
         (F.col(DROPOFF) >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
         & (F.col(DROPOFF) < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
@@ -154,7 +154,7 @@ def export_clean_trips_csv(spark: SparkSession, data_dir: str, output: str | Non
     back under the declared schema: every value comes back equal, NULL stays
     NULL and an empty string stays empty."""
     output = output or new_run_dir(spark, "export_clean_trips_csv")
-    write_result(clean_trips(TripTables(spark, data_dir, per_file=True).trips()), output, fmt="csv")
+    write_result(clean_trips(TripTables(spark, data_dir).trips()), output, fmt="csv")
     return read_result(spark, output, fmt="csv", schema=TRIP_SCHEMA)
 
 
@@ -203,7 +203,7 @@ def run_question_set(spark: SparkSession, data_dir: str, output: str | None = No
         try:
             rows, status, error = job(spark, data_dir, output=result_path).count(), "ok", None
         except Exception as failure:  # logged below, raised after the other questions ran
-            rows, status, error = None, "failed", f"{type(failure).__name__}: {failure}"[:2000]
+            rows, status, error = None, "failed", f"{type(failure).__name__}: {failure}"
         seconds = round(time.perf_counter() - t0, 3)
         log_path = f"{output}/{name}/log"
         entry = (name, result_path, log_path, status, rows, seconds, started, error)

@@ -27,6 +27,7 @@ from farelens.plans.common import clean, save
 from farelens.plans.questions import CLEAN_TRIPS_CTE, TRIP_COLUMNS_SQL
 from farelens.schema import CLEAN_MEASURES, DROPOFF, SPARSE_COLUMNS, TRIP_SCHEMA
 from farelens.sources.tables import TripTables
+from farelens.sources.workspace import new_run_dir
 
 _MISSING_SQL = ",\n  ".join(
     f"count(*) FILTER (WHERE {f.name} IS NULL"
@@ -166,24 +167,24 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_trip_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole profile as (check, item, value) rows, saved to ``output``
-    (a fresh workspace folder when not given) and read back."""
-    return save(spark, trip_data_profile(spark, data_dir), "profile_trip_data", output)
+    (a fresh workspace folder when not given) and read back.  The counts per
+    month that it is summed from are kept beside it, in ``<output>_by_month``."""
+    output = output or new_run_dir(spark, "profile_trip_data")
+    return save(spark, trip_data_profile(spark, data_dir, f"{output.rstrip('/')}_by_month"), "profile_trip_data", output)
 
 
-def trip_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_data_profile(spark: SparkSession, data_dir: str, by_month: str | None = None) -> DataFrame:
     """The (check, item, value) profile of ``profile_trip_data``, unsaved.
 
     The trips are read once: every count is computed per drop-off (year,
-    month), that small table is checkpointed to the shared folder, and the
-    totals and the year and month histograms are sums over it.  (Without
-    the checkpoint, column pruning would give each branch its own narrower
+    month), that small table is saved to ``by_month``, and the totals and the
+    year and month histograms are sums over it.  (Without the saved table, column pruning would give each branch its own narrower
     scan of the trips.)
     """
     tables = TripTables(spark, data_dir)
     trips = tables.trips()
-    monthly = monthly_profile(
-        trips, F.col(DROPOFF), clean_condition(), SPARSE_COLUMNS, CLEAN_MEASURES
-    ).checkpoint(eager=True)
+    counts = monthly_profile(trips, F.col(DROPOFF), clean_condition(), SPARSE_COLUMNS, CLEAN_MEASURES)
+    monthly = save(spark, counts, "profile_by_month", by_month)
 
     singles = [("rows", "taxi_trips", "rows"), ("co_missing", "taxi_trips", "co_missing_rows"), ("clean", "taxi_trips", "clean_rows")]
     singles += [("missing", f.name, f"missing__{f.name}") for f in missing_fields(trips)]

@@ -18,7 +18,7 @@ named like the tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import in_month
@@ -211,7 +211,7 @@ def window_averages(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = TripTables(spark, data_dir)
     crossed = cross_zone_trips(clean(spark, data_dir), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
-    return save(spark, window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output, ordered=True)
+    return save(spark, window_means(tumbling_window(narrow, DROPOFF)), "window_averages", output, order=["window_start"])
 
 
 def window_averages_local(
@@ -223,7 +223,7 @@ def window_averages_local(
     crossed = cross_zone_trips(clean(spark, data_dir, zone=tz), tables.zones())
     narrow = crossed.select(DROPOFF, "trip_distance", "total_amount")
     means = window_means(utc_tumbling_window(narrow, DROPOFF, tz))
-    return save(spark, relabel_local(means, tz), "window_averages_local", output, ordered=True)
+    return save(spark, relabel_local(means, tz), "window_averages_local", output, order=["window_start"])
 
 
 # ---------------------------------------------------------------------- Q4
@@ -249,6 +249,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY dropoff_day ORDER BY max_pa
 SELECT dropoff_day, dropoff_hour, max_passenger_count FROM ranked WHERE pos <= 3 ORDER BY dropoff_day, pos"""
 
 
+def best_first(group: str, value: str, tie: str) -> list[Column | str]:
+    """Row order of a saved ranking: by group, largest value first."""
+    return [group, F.col(value).desc_nulls_last(), tie]
+
+
 def weekday_hour_max(trips: DataFrame, tz: str | None = None) -> DataFrame:
     """Largest single-trip passenger count per (weekday, hour); NaN largest."""
     cal = clock(tz)
@@ -269,7 +274,7 @@ def peak_hours(spark: SparkSession, data_dir: str, k: int = 3, output: str | Non
     """Q4: per drop-off weekday, the ``k`` hours whose largest single-trip
     passenger count is highest (a maximum, not a sum)."""
     result = rank_peak_hours(weekday_hour_max(clean(spark, data_dir)), k)
-    return save(spark, result, "peak_hours", output, ordered=True)
+    return save(spark, result, "peak_hours", output, order=best_first("dropoff_day", "max_passenger_count", "dropoff_hour"))
 
 
 def peak_hours_local(
@@ -277,7 +282,7 @@ def peak_hours_local(
 ) -> DataFrame:
     """Q4 with weekday and hour read on ``tz``'s clock."""
     result = rank_peak_hours(weekday_hour_max(clean(spark, data_dir, zone=tz), tz), k)
-    return save(spark, result, "peak_hours_local", output, ordered=True)
+    return save(spark, result, "peak_hours_local", output, order=best_first("dropoff_day", "max_passenger_count", "dropoff_hour"))
 
 
 # ---------------------------------------------------------------------- Q5
@@ -328,13 +333,13 @@ def top_tip_weekdays(spark: SparkSession, data_dir: str, k: int = 5, output: str
     """Q5: per drop-off month, the ``k`` weekdays with the highest mean
     per-trip tip-to-fare percentage (a mean of ratios, not a ratio of sums)."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir), "weekday"), k)
-    return save(spark, result, "top_tip_weekdays", output, ordered=True)
+    return save(spark, result, "top_tip_weekdays", output, order=best_first("dropoff_month", "avg_tip_to_fare_pct", "dropoff_day"))
 
 
 def top_tip_days(spark: SparkSession, data_dir: str, k: int = 5, output: str | None = None) -> DataFrame:
     """Q5 by day of the month instead of weekday."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir), "day"), k)
-    return save(spark, result, "top_tip_days", output, ordered=True)
+    return save(spark, result, "top_tip_days", output, order=best_first("dropoff_month", "avg_tip_to_fare_pct", "dropoff_day"))
 
 
 def top_tip_weekdays_local(
@@ -342,4 +347,4 @@ def top_tip_weekdays_local(
 ) -> DataFrame:
     """Q5 with month and weekday read on ``tz``'s clock."""
     result = rank_tip_days(month_day_tip_pct(clean(spark, data_dir, zone=tz), "weekday", tz), k)
-    return save(spark, result, "top_tip_weekdays_local", output, ordered=True)
+    return save(spark, result, "top_tip_weekdays_local", output, order=best_first("dropoff_month", "avg_tip_to_fare_pct", "dropoff_day"))

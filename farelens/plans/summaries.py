@@ -231,14 +231,11 @@ def cross_zone_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3 per pick-up borough: per (borough, 15-day window) mean distance and
     total of cross-zone clean trips; NULL boroughs dropped."""
-    tables = TripTables(spark, data_dir)
-    zones = tables.zones()
-    crossed = cross_zone_trips(clean(spark, data_dir), zones)
     named = with_zone_names(
-        crossed.select("PULocationID", "DOLocationID", DROPOFF, "trip_distance", "total_amount"),
-        zones,
+        clean(spark, data_dir).select("PULocationID", "DOLocationID", DROPOFF, "trip_distance", "total_amount"),
+        TripTables(spark, data_dir).zones(),
         pickup_borough_out="pickup_borough",
-    ).filter(F.col("pickup_borough").isNotNull())
+    ).filter("pickup_borough IS NOT NULL AND pickup_zone <> dropoff_zone")
     windowed = tumbling_window(named, DROPOFF)
     return windowed.groupBy("pickup_borough", "window_start", "window_end").agg(
         F.avg("trip_distance").alias("avg_trip_distance"),
@@ -371,8 +368,8 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips and mean total per (pick-up borough, drop-off borough).
 
     Ends whose id has no lookup row or a NULL borough leave the trip out.
-    Both boroughs come from broadcast joins (the lookup's size is checked
-    first), so no trip row is shuffled; only the partial aggregates are.
+    Trips are first summed per pair of ids; only those sums are joined to the
+    boroughs.
     """
     tables = TripTables(spark, data_dir)
     zones = tables.zones()
@@ -380,10 +377,12 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     small = fits_broadcast(zones)
     pu = hinted(boroughs.select(F.col("location_id").alias("__pu"), F.col("borough").alias("pickup_borough")), small)
     do = hinted(boroughs.select(F.col("location_id").alias("__do"), F.col("borough").alias("dropoff_borough")), small)
-    trips = clean(spark, data_dir).select("PULocationID", "DOLocationID", "total_amount")
-    joined = trips.join(pu, trips["PULocationID"] == pu["__pu"]).join(do, F.col("DOLocationID") == do["__do"])
+    pairs = clean(spark, data_dir).groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total")
+    )
+    joined = pairs.join(pu, pairs["PULocationID"] == pu["__pu"]).join(do, F.col("DOLocationID") == do["__do"])
     return joined.groupBy("pickup_borough", "dropoff_borough").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total_amount")
+        F.sum("n").alias("trips"), (F.sum("total") / F.sum("n")).alias("avg_total_amount")
     )
 
 

@@ -10,13 +10,14 @@ replace only the partitions a job produces (``partitionOverwriteMode``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV layout that reads back to the same values: a header row, timestamps to
 # the microsecond, spaces kept at both ends, NULL written as \N and the empty
 # string as "" (Spark's reader would otherwise turn both an empty field and
-# "" into NULL).  A text
-# value that is literally \N would read back as NULL.
+# "" into NULL).  Text holds \b for a backslash, \n and \r for line breaks,
+# so that no value looks like NULL or spans lines.
 CSV_NULL = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -26,17 +27,21 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 CSV_READ_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": CSV_NULL,
+    "escape": '"',
 }
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Save a result, replacing any earlier output at ``path``."""
+    if fmt == "csv":
+        df = _with_text(df, [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")])
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
@@ -51,7 +56,20 @@ def read_result(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.
         reader = reader.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    saved = reader.load(path)
+    return _with_text(saved, [("\\n", "\n"), ("\\r", "\r"), ("\\b", "\\")]) if fmt == "csv" else saved
+
+
+def _with_text(df: DataFrame, replacements: list[tuple[str, str]]) -> DataFrame:
+    """``df`` with the replacements made, one after another, in text columns."""
+    out = []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            for old, new in replacements:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        out.append(column.alias(field.name))
+    return df.select(*out)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], only_present: bool = False) -> str:

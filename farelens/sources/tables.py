@@ -9,6 +9,8 @@ silently widened or filled with NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,8 @@ def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}{suffix}"
 
 
-# Folders with at most this many files have every footer checked on its
-# own; larger folders rely on the merged check alone.
-PER_FILE_CHECK_LIMIT = 256
+# Footers asked for at a time.
+FOOTER_THREADS = 32
 
 
 def _schema_mismatch(path: str, stored: T.StructType, declared: T.StructType) -> str | None:
@@ -47,39 +48,35 @@ def _schema_mismatch(path: str, stored: T.StructType, declared: T.StructType) ->
     return None
 
 
-def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType, per_file: bool = False) -> None:
+def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Fail unless every file under ``path`` has exactly the declared fields.
 
-    Footers are merged with ``mergeSchema``, which itself fails on files that
-    disagree on a type; the merged result must then equal the declared names
-    and types, in order.  Spark lists and reads footers in parallel once a
-    folder holds many files, so the check scales with the file count, not
-    with the data.  A merge keeps the union of columns, so with
-    ``per_file`` (ingest jobs) and at most ``PER_FILE_CHECK_LIMIT`` files
-    each footer is also checked on its own, which catches one file lacking
-    a column; that costs a footer read on the driver per file.
+    A merged schema would hide a file that lacks a column, whose rows would
+    then read as NULL, so each file is checked on its own, however many there
+    are.  Spark reads each footer in a task; the tasks of many files run side
+    by side.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(path)
-    problem = _schema_mismatch(path, merged.schema, declared)
-    if problem is None and per_file:
-        files = merged.inputFiles()
-        if 1 < len(files) <= PER_FILE_CHECK_LIMIT:
-            for f in files:
-                problem = _schema_mismatch(f, spark.read.parquet(f).schema, declared)
-                if problem:
-                    break
-    if problem:
-        raise SchemaMismatchError(problem)
-
-
-def read_trip_files(spark: SparkSession, path: str, validate: bool = True, per_file: bool = False) -> DataFrame:
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+
+    def problem(file: str) -> str | None:
+        return _schema_mismatch(file, spark.read.parquet(file).schema, declared)
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for found in pool.map(problem, files):
+            if found:
+                pool.shutdown(wait=False, cancel_futures=True)
+                raise SchemaMismatchError(found)
+
+
+def read_trip_files(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """All trip files under ``path`` as one table under the declared schema.
 
-    Nothing is filtered, cast to other values or de-duplicated.  With
-    ``per_file`` every footer of a small folder is checked on its own too.
+    Nothing is filtered, cast to other values or de-duplicated.  Every file's
+    schema is checked first; pass ``validate=False`` only for tables that this
+    library wrote.
     """
     if validate:
-        check_parquet_schema(spark, path, TRIP_SCHEMA, per_file)
+        check_parquet_schema(spark, path, TRIP_SCHEMA)
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
@@ -154,17 +151,16 @@ def read_rate_codes(spark: SparkSession, path: str) -> DataFrame:
 class TripTables:
     """The four tables of one dataset folder, read on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, validate: bool = True, per_file: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, validate: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.validate = validate
-        self.per_file = per_file
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
 
     def trips(self) -> DataFrame:
-        return read_trip_files(self.spark, self.path("taxi_trips"), self.validate, self.per_file)
+        return read_trip_files(self.spark, self.path("taxi_trips"), self.validate)
 
     def zones(self) -> DataFrame:
         return read_zone_lookup(self.spark, self.path("taxi_zones"))

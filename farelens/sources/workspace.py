@@ -2,9 +2,9 @@
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``
 (the same place ``DataFrame.checkpoint`` writes to), so results survive the
-loss of any executor.  Only when the session names no such folder, as in
-local runs and tests, is a fresh private folder made and registered as the
-checkpoint folder for the rest of the session.
+loss of any executor.  A local session (``local[...]``) that names no such
+folder gets a fresh private one for the rest of the session; on a cluster,
+where executors would not see it, a job without an output path stops instead.
 """
 
 from __future__ import annotations
@@ -15,6 +15,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class WorkspaceError(RuntimeError):
+    """Raised when a cluster session names no shared folder."""
+
+
+def runs_on_one_machine(master: str) -> bool:
+    """Whether driver and executors are one process, as with ``local[4]``."""
+    return master == "local" or master.startswith("local[")
+
+
 def workspace_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up when it is unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -26,6 +35,8 @@ def workspace_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not runs_on_one_machine(spark.sparkContext.master):
+        raise WorkspaceError("set spark.checkpoint.dir to a folder that all executors share, or give the job an output path")
     local = tempfile.mkdtemp(prefix="farelens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -131,7 +131,43 @@ def test_one_monthly_file_missing_a_column_fails(spark, tmp_path, sf001):
     trips.filter(F.month("tpep_dropoff_datetime") == 1).write.mode("append").parquet(folder)
     trips.filter(F.month("tpep_dropoff_datetime") == 2).drop("airport_fee").write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatchError):
-        read_trip_files(spark, folder, per_file=True)
+        read_trip_files(spark, folder)
+
+
+def test_a_column_missing_from_one_of_many_files_fails_every_job(spark, tmp_path):
+    from farelens.plans import summaries
+
+    folder = str(tmp_path / "data")
+    january = spark.createDataFrame([trip(tpep_dropoff_datetime=datetime(2022, 1, 2, 3, 4))] * 299, TRIP_SCHEMA)
+    january.repartition(299).write.parquet(f"{folder}/taxi_trips.parquet")
+    february = spark.createDataFrame([trip(tpep_dropoff_datetime=datetime(2022, 2, 2, 3, 4))], TRIP_SCHEMA)
+    february.drop("passenger_count").write.mode("append").parquet(f"{folder}/taxi_trips.parquet")
+    with pytest.raises(SchemaMismatchError):
+        summaries.monthly_trip_summary(spark, folder)
+    with pytest.raises(SchemaMismatchError):
+        pipelines.load_clean_trips(spark, folder)
+
+
+def test_csv_keeps_every_text_value(spark, tmp_path):
+    # made-up values that a CSV file could confuse
+    values = ["line\nbreak", "\r", "\r\n", "\\N", "\\", "\\n", 'a "quoted", value', '"', "", " x ", None, "a\\"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    write_result(rows, str(tmp_path / "csv"), "csv")
+    back = read_result(spark, str(tmp_path / "csv"), "csv", rows.schema)
+    assert {r["i"]: r["v"] for r in back.collect()} == dict(enumerate(values))
+
+
+def test_ranked_results_come_back_in_order(spark, sf001):
+    from farelens.plans import questions
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        windows = [r["window_start"] for r in questions.window_averages(spark, sf001).collect()]
+        peaks = [(r["dropoff_day"], -r["max_passenger_count"], r["dropoff_hour"]) for r in questions.peak_hours(spark, sf001).collect()]
+        days = [(r["dropoff_month"], -r["avg_tip_to_fare_pct"]) for r in questions.top_tip_days(spark, sf001).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert windows == sorted(windows) and peaks == sorted(peaks) and days == sorted(days)
 
 
 def test_question_set_logs_a_failure_and_runs_the_rest(spark, tmp_path, sf001, monkeypatch):

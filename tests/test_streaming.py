@@ -36,12 +36,12 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path, data_root):
     table, quarantine, ck = str(tmp_path / "clean"), str(tmp_path / "q"), str(tmp_path / "ck")
     arrive(0)
     arrive(1)
-    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming), table, quarantine, ck, available_now=True))
+    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming, max_files=1), table, quarantine, ck, available_now=True))
     first = spark.read.parquet(table).count()
     arrive(2)
     arrive(3)
-    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming), table, quarantine, ck, available_now=True))
-    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming), table, quarantine, ck, available_now=True))
+    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming, max_files=1), table, quarantine, ck, available_now=True))
+    S.run_until_caught_up(*S.start_clean_ingest(trip_stream(spark, incoming, max_files=1), table, quarantine, ck, available_now=True))
     raw = read_trip_files(spark, source)
     got = spark.read.parquet(table).select(*TRIP_COLUMNS)
     assert 0 < first < got.count()
@@ -56,10 +56,10 @@ def test_maintained_max_tolls_match_batch_after_restart(spark, tmp_path, data_ro
     result = VersionedTable(spark, str(tmp_path / "result"), S.TOLL_WINNERS_SCHEMA)
     ck = str(tmp_path / "ck")
     arrive(0)
-    S.run_until_caught_up(S.start_max_tolls_per_month(trip_stream(spark, incoming), result, ck, available_now=True))
+    S.run_until_caught_up(S.start_max_tolls_per_month(trip_stream(spark, incoming, max_files=1), result, ck, available_now=True))
     for i in (1, 2, 3):
         arrive(i)
-    S.run_until_caught_up(S.start_max_tolls_per_month(trip_stream(spark, incoming), result, ck, available_now=True))
+    S.run_until_caught_up(S.start_max_tolls_per_month(trip_stream(spark, incoming, max_files=1), result, ck, available_now=True))
     batch = questions.trips_at_month_max_toll(clean_trips(read_trip_files(spark, source)), None)
     assert normalise(result.read().select(*TRIP_COLUMNS).collect()) == normalise(batch.collect())
 
@@ -75,8 +75,8 @@ def test_window_averages_and_peak_hours_match_batch(spark, tmp_path, data_root):
     from farelens.sources.tables import TripTables
 
     zones = TripTables(spark, data_dir).zones()
-    q1 = S.start_window_averages(trip_stream(spark, incoming), zones, windows, str(tmp_path / "ck1"), available_now=True)
-    q2 = S.start_peak_hours(trip_stream(spark, incoming), peaks, str(tmp_path / "ck2"), available_now=True)
+    q1 = S.start_window_averages(trip_stream(spark, incoming, max_files=1), zones, windows, str(tmp_path / "ck1"), available_now=True)
+    q2 = S.start_peak_hours(trip_stream(spark, incoming, max_files=1), peaks, str(tmp_path / "ck2"), available_now=True)
     S.run_until_caught_up(q1, q2)
     assert normalise(windows.read().collect()) == normalise(questions.window_averages(spark, data_dir).collect())
     assert normalise(peaks.read().collect()) == normalise(questions.peak_hours(spark, data_dir).collect())
@@ -97,10 +97,10 @@ def test_daily_counts_and_late_report_account_for_every_clean_trip(spark, tmp_pa
         with_pos.filter((F.col("__pos") >= lo) & (F.col("__pos") < hi)).drop("__pos").write.mode("append").parquet(incoming)
     daily_out, late_out = str(tmp_path / "daily"), str(tmp_path / "late")
     q1 = S.start_daily_counts(
-        trip_stream(spark, incoming), daily_out, str(tmp_path / "ck1"), delay="1 hour", available_now=True
+        trip_stream(spark, incoming, max_files=1), daily_out, str(tmp_path / "ck1"), delay="1 hour", available_now=True
     )
     q2 = S.start_late_trip_report(
-        trip_stream(spark, incoming), late_out, str(tmp_path / "ck2"), delay="1 hour", available_now=True
+        trip_stream(spark, incoming, max_files=1), late_out, str(tmp_path / "ck2"), delay="1 hour", available_now=True
     )
     S.run_until_caught_up(q1, q2)
     daily = {r["dropoff_date"]: r["trips"] for r in S.read_daily_counts(spark, daily_out).collect()}
