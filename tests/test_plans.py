@@ -71,7 +71,7 @@ def test_trip_profile_reads_the_trips_once(spark, sf001):
     text = plan(trip_data_profile(spark, sf001))
     locations = [line for line in text.splitlines() if line.startswith("Location:")]
     assert locations and not any("taxi_trips.parquet" in line for line in locations)
-    assert "Scan ExistingRDD" in text
+    assert any("profile_by_month" in line for line in locations)  # the saved counts
     _no_python(text)
 
 
@@ -81,3 +81,18 @@ def test_month_filter_reaches_the_scan(spark, sf001):
     text = plan(trips.trips_in_month(spark, sf001))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
     assert "2022-03-01" in pushed and "2022-04-01" in pushed
+
+
+def test_windows_reach_the_scan_as_a_time_range(spark, sf001):
+    from farelens.plans.summaries import raw_window_counts
+
+    pushed = [line for line in plan(raw_window_counts(spark, sf001)).splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(tpep_dropoff_datetime" in p and "LessThan(tpep_dropoff_datetime" in p for p in pushed)
+
+
+def test_borough_summaries_join_the_zones_twice(spark, sf001):
+    from farelens.plans.summaries import borough_flows, borough_window_averages
+
+    for job in (borough_flows, borough_window_averages):
+        details = plan(job(spark, sf001)).split("\n\n")[0]
+        assert details.count("BroadcastHashJoin") == 2
