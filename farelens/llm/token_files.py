@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ LOWEST = 1 << 31
 CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ſ]++(?=[^\w\x80-\U0010ffff]|\Z)|[^ ]+")
 REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_CHARS = 64
+#: Stands between words that are encoded in one call.
+MARK = "\x01"
 
 
 class WordTokenizer:
@@ -50,6 +53,15 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        if len(self._mark) != 1 or any(MARK in w for w in words):
+            return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self._tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        marks, packed = (4 * np.flatnonzero(ids == self._mark[0])).tolist(), ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *[m + 4 for m in marks]], [*marks, len(packed)], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -58,14 +70,20 @@ class WordTokenizer:
         known, passing = self._known, {}
         found = [CHUNKS.findall(text) for text in texts]
         new = list({c for chunks in found for c in chunks if c not in known})
-        for chunk, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            (known if len(chunk) <= REMEMBERED_CHARS else passing)[chunk] = ids
+        for at in range(0, len(new), 1000):
+            some = new[at : at + 1000]
+            for chunk, ids in zip(some, self._encode_words(some), strict=True):
+                (known if len(chunk) <= REMEMBERED_CHARS else passing)[chunk] = ids
         if passing:
             return [b"".join([passing[c] if c in passing else known[c] for c in chunks]) for chunks in found]
         return [b"".join(map(known.__getitem__, chunks)) for chunks in found]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)  # a worker's later tasks find the words of the earlier ones
+
+
 @dataclass
 class Table:
     """Static frequencies that add up to ``2**bits``, and their running sums."""
@@ -144,7 +162,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number = WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
         doc_ids: list[pa.Array] = []
         ids: list[bytes] = []
         waiting = 0
