@@ -242,8 +242,7 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
 
     pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike(PASSES[-1])).select("a", "b")
 
-    links = stored(confirmed(pairs, texts, rule), "links")
-    roots = connected_components(links)
+    roots = connected_components(confirmed(pairs, texts, rule))
 
     # then nodes of one bucket that are still in different components
     for deviations in PASSES:
@@ -256,8 +255,10 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
         b = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "root", "sketch")])
         rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & alike(deviations))
         rest = rest.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
-        links = links.unionByName(stored(confirmed(rest, texts, rule), "more_links"))
-        roots = stored(connected_components(links), "roots")
+        found = stored(confirmed(rest, texts, rule), "more_links")
+        if not found.isEmpty():  # the known components are stars by now, which need few rounds
+            stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = connected_components(stars.unionByName(found))
 
     placed = nodes.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first", F.coalesce("root", "set_key").alias("root")
