@@ -46,6 +46,7 @@ JOBS = {
     "borough_flows": summaries.borough_flows,
     "rate_code_summary": summaries.rate_code_summary,
     "airport_trips_by_month": summaries.airport_trips_by_month,
+    "zone_pair_skew_report": summaries.zone_pair_skew_report,
     "approx_distinct_routes_by_month": approx.approx_distinct_routes_by_month,
     "approx_median_distance_by_window": approx.approx_median_distance_by_window,
     "approx_tip_pct_quantiles_by_weekday": approx.approx_tip_pct_quantiles_by_weekday,
@@ -74,5 +75,6 @@ WRITING_JOBS = {
     "write_trips_by_month": pipelines.write_trips_by_month,
     "backfill_month": pipelines.backfill_month,
     "export_clean_trips_csv": pipelines.export_clean_trips_csv,
+    "fare_per_mile_outliers": pipelines.fare_per_mile_outliers,
     "run_question_set": pipelines.run_question_set,
 }

@@ -8,6 +8,8 @@
   leaving the others untouched;
 - ``export_clean_trips_csv``: the clean trips as CSV with a header, in a
   layout that reads back to the same values;
+- ``fare_per_mile_outliers``: clean trips with an unlikely fare for their
+  distance as a table, counted per rate code and month;
 - ``run_question_set``: the five questions (and the local Q3) in sequence,
   each result and its log saved to its own folder.
 
@@ -158,6 +160,41 @@ def export_clean_trips_csv(spark: SparkSession, data_dir: str, output: str | Non
     return read_result(spark, output, fmt="csv", schema=TRIP_SCHEMA)
 
 
+FARE_PER_MILE_OUTLIERS_SQL = f"""WITH {CLEAN_TRIPS_CTE},
+rated AS (SELECT *, CASE WHEN trip_distance <> 0 AND NOT isnan(fare_amount / trip_distance) THEN fare_amount / trip_distance END AS fare_per_mile FROM clean)
+SELECT RatecodeID, CAST(year(tpep_dropoff_datetime) AS INTEGER) AS dropoff_year,
+       CAST(month(tpep_dropoff_datetime) AS INTEGER) AS dropoff_month, count(*) AS trips,
+       count(*) FILTER (fare_per_mile < 2.5) AS low_trips, count(*) FILTER (fare_per_mile > 100) AS high_trips
+FROM rated GROUP BY 1, 2, 3"""
+
+
+def fare_per_mile_outliers(
+    spark: SparkSession, data_dir: str, low: float = 2.5, high: float = 100.0, output: str | None = None
+) -> DataFrame:
+    """Write the clean trips that cost less than ``low`` or more than ``high``
+    dollars a mile to ``output/trips``, with their ``fare_per_mile``, and how
+    many there are per rate code and drop-off month, beside all clean trips, to
+    ``output/counts``.  Returns the counts.
+
+    A trip without distance, or whose ratio is NaN, has no fare per mile and is
+    no outlier.
+    """
+    ratio = F.try_divide("fare_amount", "trip_distance")
+    rated = clean_trips(TripTables(spark, data_dir).trips()).withColumn("fare_per_mile", F.when(~F.isnan(ratio), ratio))
+    too_low, too_high = F.col("fare_per_mile") < low, F.col("fare_per_mile") > high
+    output = output or new_run_dir(spark, "fare_per_mile_outliers")
+    write_result(rated.where(too_low | too_high), f"{output}/trips")
+    counts = rated.groupBy(
+        "RatecodeID", F.year(DROPOFF).alias("dropoff_year"), F.month(DROPOFF).alias("dropoff_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(too_low).alias("low_trips"),
+        F.count_if(too_high).alias("high_trips"),
+    )
+    write_result(counts, f"{output}/counts")
+    return read_result(spark, f"{output}/counts", schema=counts.schema)
+
+
 QUESTION_SET = {
     "q1_max_tip_in_zone": questions.max_tip_in_zone,
     "q2_max_tolls_per_month": questions.max_tolls_per_month,

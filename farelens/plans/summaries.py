@@ -414,3 +414,30 @@ def airport_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("trip_distance").alias("avg_trip_distance"),
         F.avg("total_amount").alias("avg_total_amount"),
     )
+
+
+ZONE_PAIR_SKEW_REPORT_SQL = f"""WITH {CLEAN_TRIPS_CTE},
+pairs AS (SELECT PULocationID, DOLocationID, count(*) AS trips FROM clean GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID ORDER BY trips DESC, DOLocationID NULLS LAST) AS place,
+                  CAST(sum(trips) OVER (PARTITION BY PULocationID) AS BIGINT) AS zone_trips FROM pairs)
+SELECT PULocationID, zone_trips AS trips, zone_trips / (SELECT count(*) FROM clean) AS trip_share,
+       DOLocationID AS top_dropoff_id, trips AS top_dropoff_trips, trips / zone_trips AS top_dropoff_share
+FROM ranked WHERE place = 1"""
+
+
+def zone_pair_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pick-up id, its share of all clean trips and the drop-off id that
+    most of its trips end in (ties to the smaller id) with that id's share:
+    what to size the salting of a join on zone pairs by."""
+    pairs = clean(spark, data_dir).groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.max(F.struct("n", (-F.col("DOLocationID")).alias("minus_id"))).alias("top")
+    zones = pairs.groupBy("PULocationID").agg(F.sum("n").alias("trips"), busiest)
+    total = pairs.select(F.sum("n")).scalar()
+    return zones.select(
+        "PULocationID",
+        "trips",
+        (F.col("trips") / total).alias("trip_share"),
+        (-F.col("top.minus_id")).alias("top_dropoff_id"),
+        F.col("top.n").alias("top_dropoff_trips"),
+        (F.col("top.n") / F.col("trips")).alias("top_dropoff_share"),
+    )

@@ -18,14 +18,13 @@ where it left off without losing or repeating a file.
   plus the current winners, never the whole history.
 - ``start_daily_counts``: per-day counts finalised once the event-time
   watermark passes the day, rows behind it dropped (append mode).
-- ``start_late_trip_report``: the rows that ``start_daily_counts`` drops,
-  counted per drop-off day and micro-batch, as a side output for operators.
+- ``start_daily_arrivals``: clean trips per day so far, late ones included;
+  ``late_trip_report`` holds them against the finalised days to tell how many
+  trips ``start_daily_counts`` dropped.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +71,11 @@ DAILY_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
-LATE_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("dropoff_date", T.DateType()),
-        T.StructField("late_trips", T.LongType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+DAILY_ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("dropoff_date", T.DateType()), T.StructField("trips", T.LongType())]
 )
 
+
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -220,75 +215,19 @@ def start_daily_counts(
     return _start(writer, checkpoint, available_now, interval)
 
 
-def _delay_micros(delay: str) -> int:
-    amount, unit = delay.split()
-    unit = unit.rstrip("s")
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit] * float(amount)
-    return int(timedelta(seconds=seconds).total_seconds() * 1_000_000)
-
-
-def start_late_trip_report(
+def start_daily_arrivals(
     stream: DataFrame,
-    output: str,
+    result: VersionedTable,
     checkpoint: str,
-    delay: str = "1 day",
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Per micro-batch and drop-off day, the clean trips that arrive after
-    their day was finalised by a watermark of ``delay``.
-
-    The rule is the one Spark applies to late rows in ``start_daily_counts``:
-    a row of micro-batch ``n`` is dropped when its day ended at or before
-    the watermark of the batch before, i.e. the largest drop-off seen up to
-    batch ``n - 2`` minus ``delay``.  Each batch records the running
-    maximum it saw (so a batch reads two small records, however long the
-    stream has run) and writes its report to its own partition
-    (``batch_id=n``), so a replayed batch overwrites rather than duplicates.
-    """
-    timed = _event_time(clean_trips(stream).select(DROPOFF))
-    spark = stream.sparkSession
-    progress_path = f"{output}/_progress"
-    delay_us = _delay_micros(delay)
-
-    def running_max(batch_id: int):
-        """Largest event time (micros) seen up to ``batch_id``, or None."""
-        if batch_id < 0:
-            return None
-        try:
-            row = spark.read.parquet(f"{progress_path}/batch_id={batch_id}").first()
-        except AnalysisException:
-            return None
-        return None if row is None else row["max_event_micros"]
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        # Batch ids are consecutive, so the two records needed are read
-        # directly: the running maximum after the previous batch, and the
-        # one before it, which sets the watermark late rows are judged by.
-        latest, rule = running_max(batch_id - 1), running_max(batch_id - 2)
-        batch_max = batch.agg(F.max(F.unix_micros("__event_time")).alias("max_event_micros"))
-        if latest is not None:
-            batch_max = batch_max.select(
-                F.greatest("max_event_micros", F.lit(latest)).alias("max_event_micros")
-            )
-        batch_max.coalesce(1).write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
-        if rule is None:
-            return
-        watermark = F.timestamp_micros(F.lit(rule - delay_us))
-        day_end = F.window("__event_time", "1 day").getField("end")
-        late = (
-            batch.filter(day_end <= watermark)
-            .groupBy(instant_utc_date("__event_time").alias("dropoff_date"))
-            .agg(F.count(F.lit(1)).alias("late_trips"))
-            .withColumn("watermark", watermark)
-        )
-        late.write.mode("overwrite").parquet(f"{output}/report/batch_id={batch_id}")
-
-    writer = timed.writeStream.outputMode("append").foreachBatch(report)
+    """Clean trips that have arrived so far per drop-off day, however late."""
+    agg = clean_trips(stream).groupBy(F.to_date(DROPOFF).alias("dropoff_date")).agg(F.count(F.lit(1)).alias("trips"))
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_version_sink(result))
     return _start(writer, checkpoint, available_now, interval)
 
 
-
 def read_daily_counts(spark, output: str) -> DataFrame:
     """The days finalised so far by ``start_daily_counts``."""
     try:
@@ -297,9 +236,22 @@ def read_daily_counts(spark, output: str) -> DataFrame:
         return spark.createDataFrame([], DAILY_COUNTS_SCHEMA)
 
 
-def read_late_report(spark, output: str) -> DataFrame:
-    """All rows written so far by ``start_late_trip_report``."""
-    try:
-        return spark.read.schema(LATE_REPORT_SCHEMA).parquet(f"{output}/report")
-    except AnalysisException:
-        return spark.createDataFrame([], LATE_REPORT_SCHEMA)
+def late_trip_report(spark, arrivals: VersionedTable, daily_output: str) -> DataFrame:
+    """Per drop-off day, the clean trips that came after the day was final.
+
+    ``daily_output``, written by ``start_daily_counts``, is the one record of
+    which days are final: its newest day and all before it, since days end in
+    order.  Trips that arrived for such a day but are not in its count were
+    late, also those of a day that had no trip in time.  While the two queries
+    have read the same files, counted and late trips add up to all clean trips.
+    """
+    final = read_daily_counts(spark, daily_output).select("dropoff_date", F.col("trips").alias("in_time"))
+    newest = final.agg(F.max("dropoff_date")).first()[0]
+    late = F.col("trips") - F.coalesce("in_time", F.lit(0))
+    return (
+        arrivals.read()
+        .where(F.col("dropoff_date") <= F.lit(newest).cast("date"))
+        .join(final, "dropoff_date", "left")
+        .select("dropoff_date", late.alias("late_trips"))
+        .where("late_trips > 0")
+    )

@@ -73,6 +73,8 @@ CASES = [
     (summaries.borough_flows, summaries.BOROUGH_FLOWS_SQL),
     (summaries.rate_code_summary, summaries.RATE_CODE_SUMMARY_SQL),
     (summaries.airport_trips_by_month, summaries.AIRPORT_TRIPS_BY_MONTH_SQL),
+    (summaries.zone_pair_skew_report, summaries.ZONE_PAIR_SKEW_REPORT_SQL),
+    (pipelines.fare_per_mile_outliers, pipelines.FARE_PER_MILE_OUTLIERS_SQL),
     (pipelines.load_clean_trips, pipelines.LOAD_CLEAN_TRIPS_SQL),
     (pipelines.quarantine_rejected_trips, pipelines.QUARANTINE_REJECTED_TRIPS_SQL),
     (pipelines.write_trips_by_month, pipelines.WRITE_TRIPS_BY_MONTH_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators.cleaning import clean_trips, rejected_trips
 from farelens.operators.ranking import rows_at_group_max
-from farelens.plans import profile, questions, trips
+from farelens.plans import pipelines, profile, questions, summaries, trips
 from farelens.schema import LOCAL_ZONE, TRIP_SCHEMA
 from farelens.sources.tables import read_trip_files
 from tests.conftest import trip
@@ -265,3 +265,40 @@ def test_month_ranges_equal_calendar_month_on_both_clocks(spark):
             exact = df.filter((clock >= F.lit(start).cast("timestamp_ntz")) & (clock < F.lit(end).cast("timestamp_ntz")))
             exact = exact.filter(F.month(clock) == m).count()
             assert df.filter(in_month("t", m, start, end, zone)).count() == exact, (m, zone)
+
+
+def test_zone_pair_skew_by_hand(spark, dataset):
+    folder = dataset([trip(PULocationID=4, DOLocationID=d) for d in (3, 3, 2, 2, 1)] + [trip(PULocationID=7, DOLocationID=7)] * 3)
+    rows = sorted(map(tuple, summaries.zone_pair_skew_report(spark, folder).collect()))
+    assert rows == [(4, 5, 0.625, 2, 2, 0.4), (7, 3, 0.375, 7, 3, 1.0)]
+
+
+def test_fare_per_mile_outliers_by_hand(spark, dataset, tmp_path):
+    nan = float("nan")
+    fares = [(2.4, 1.0), (2.5, 1.0), (100.0, 1.0), (101.0, 1.0), (50.0, 0.0), (0.0, 0.0), (nan, 1.0)]
+    folder, output = dataset([trip(fare_amount=f, trip_distance=d) for f, d in fares]), str(tmp_path / "outliers")
+    counts = pipelines.fare_per_mile_outliers(spark, folder, output=output).collect()
+    assert [tuple(r) for r in counts] == [(1.0, 2022, 3, 7, 1, 1)]
+    assert sorted(r.fare_per_mile for r in spark.read.parquet(f"{output}/trips").collect()) == [2.4, 101.0]
+
+
+def test_group_counts_and_means_by_hand(spark, dataset):
+    """Two trips in January, one in March; the fourth is a refund."""
+    january, march = _ts(2022, 1, 3, 9), _ts(2022, 3, 3, 9)  # a Monday and a Thursday
+    folder = dataset(
+        [
+            trip(tpep_dropoff_datetime=january, trip_distance=1.0, total_amount=10.0, PULocationID=2),
+            trip(tpep_dropoff_datetime=january, trip_distance=3.0, total_amount=20.0, PULocationID=2),
+            trip(tpep_dropoff_datetime=march, trip_distance=5.0, total_amount=30.0, PULocationID=1),
+            trip(tpep_dropoff_datetime=march, total_amount=-30.0, PULocationID=1),
+        ]
+    )
+    months = sorted(map(tuple, summaries.monthly_trip_summary(spark, folder).collect()))
+    assert months == [(2022, 1, 2, 2.0, 15.0), (2022, 3, 1, 5.0, 30.0)]
+    assert sorted(map(tuple, summaries.weekday_hour_trip_counts(spark, folder).collect())) == [(2, 9, 2), (5, 9, 1)]
+    top = summaries.top_pickup_zones(spark, folder, n=1).collect()
+    assert [(r.PULocationID, r.trips, round(r.share, 6), r.position) for r in top] == [(2, 2, 0.666667, 1)]
+    windows = summaries.raw_window_counts(spark, folder).collect()
+    assert [(r.window_start, r.trips) for r in windows] == [(_ts(2022, 1, 1), 2), (_ts(2022, 3, 2), 2)]
+    named = trips.trips_with_pickup_zone(spark, folder)
+    assert sorted(r[-1] for r in named.collect()) == ["Battery Park", "Corona", "Corona"]

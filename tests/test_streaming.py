@@ -3,17 +3,19 @@ repeat nothing."""
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farelens.operators.cleaning import clean_trips
 from farelens.plans import questions
-from farelens.schema import TRIP_COLUMNS
+from farelens.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from farelens.sources.tables import read_trip_files
 from farelens.streaming import jobs as S
 from farelens.streaming.sources import trip_stream
 from farelens.streaming.state import VersionedTable
-from tests.conftest import normalise
+from tests.conftest import normalise, trip
 
 
 def _arrivals(spark, source: str, folder: str, parts: int = 4) -> list:
@@ -83,9 +85,7 @@ def test_window_averages_and_peak_hours_match_batch(spark, tmp_path, data_root):
 
 
 def test_daily_counts_and_late_report_account_for_every_clean_trip(spark, tmp_path, data_root):
-    """Days finalised by the watermark plus late rows never exceed the clean
-    trips of those days, and finalised days match a batch count whenever no
-    late row was reported for them."""
+    """For every final day, counted and late trips add up to its clean trips."""
     source = f"{data_root}/sf0.01/taxi_trips.parquet"
     incoming = str(tmp_path / "incoming")
     raw = read_trip_files(spark, source)
@@ -95,18 +95,14 @@ def test_daily_counts_and_late_report_account_for_every_clean_trip(spark, tmp_pa
     for i in range(12):
         lo, hi = i * n // 12, (i + 1) * n // 12
         with_pos.filter((F.col("__pos") >= lo) & (F.col("__pos") < hi)).drop("__pos").write.mode("append").parquet(incoming)
-    daily_out, late_out = str(tmp_path / "daily"), str(tmp_path / "late")
-    q1 = S.start_daily_counts(
-        trip_stream(spark, incoming, max_files=1), daily_out, str(tmp_path / "ck1"), delay="1 hour", available_now=True
-    )
-    q2 = S.start_late_trip_report(
-        trip_stream(spark, incoming, max_files=1), late_out, str(tmp_path / "ck2"), delay="1 hour", available_now=True
-    )
+    daily_out = str(tmp_path / "daily")
+    arrivals = VersionedTable(spark, str(tmp_path / "arrivals"), S.DAILY_ARRIVALS_SCHEMA)
+    stream = trip_stream(spark, incoming, max_files=1)
+    q1 = S.start_daily_counts(stream, daily_out, str(tmp_path / "ck1"), delay="1 hour", available_now=True)
+    q2 = S.start_daily_arrivals(stream, arrivals, str(tmp_path / "ck2"), available_now=True)
     S.run_until_caught_up(q1, q2)
     daily = {r["dropoff_date"]: r["trips"] for r in S.read_daily_counts(spark, daily_out).collect()}
-    late = {}
-    for r in S.read_late_report(spark, late_out).collect():
-        late[r["dropoff_date"]] = late.get(r["dropoff_date"], 0) + r["late_trips"]
+    late = dict(S.late_trip_report(spark, arrivals, daily_out).collect())
     exact = {r[0]: r[1] for r in clean_trips(raw).groupBy(F.to_date("tpep_dropoff_datetime")).count().collect()}
     assert daily, "the watermark should finalise days"
     assert late, "stored order holds rows that arrive after their day closed"
@@ -114,6 +110,25 @@ def test_daily_counts_and_late_report_account_for_every_clean_trip(spark, tmp_pa
         assert trips + late.get(day, 0) == exact[day]
 
 
+def test_late_trips_are_reported_across_scheduled_runs(spark, tmp_path):
+    """Each run takes one file and stops; 5 January is final after the second,
+    3 January never had a trip in time."""
+    incoming, daily_out = str(tmp_path / "incoming"), str(tmp_path / "daily")
+    arrivals = VersionedTable(spark, str(tmp_path / "arrivals"), S.DAILY_ARRIVALS_SCHEMA)
+    assert S.late_trip_report(spark, arrivals, daily_out).collect() == []
+    for days in [(5,), (20,), (5, 3, 20)]:
+        rows = [trip(tpep_dropoff_datetime=datetime(2022, 1, d, 12)) for d in days]
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        stream = trip_stream(spark, incoming)
+        S.run_until_caught_up(
+            S.start_daily_counts(stream, daily_out, str(tmp_path / "ck1"), available_now=True),
+            S.start_daily_arrivals(stream, arrivals, str(tmp_path / "ck2"), available_now=True),
+        )
+    assert [(r.dropoff_date, r.trips) for r in S.read_daily_counts(spark, daily_out).collect()] == [(date(2022, 1, 5), 1)]
+    late = S.late_trip_report(spark, arrivals, daily_out).collect()
+    assert sorted(map(tuple, late)) == [(date(2022, 1, 3), 1), (date(2022, 1, 5), 1)]
+
+
 def test_versioned_table_replays_rebuild_the_same_version(spark, tmp_path):
     schema = "k string, v long"
     table = VersionedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema)
