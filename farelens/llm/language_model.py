@@ -1,15 +1,16 @@
 """Scores texts with a log-bilinear neural language model.
 
 The model predicts a word's unit from the units of the two words before it.
-Frequent words are units of their own; all other words share units by their
-endings, and their counts in the training documents tell them apart there.
-Every document takes part in training: tasks start from the same weights, run
-noise-contrastive estimation over their own documents, and the results are
-averaged.
-
-Scores are normalised.  A context's sum over all units splits into one factor
-for each of its two words, so a product of two matrices gives the sums of all
-contexts at once.
+Every word that training meets often enough to learn from is a unit of its
+own, so the vocabulary grows with the documents; rarer words share units by
+their endings, and their counts in the training documents tell them apart
+there.  Every document takes part in training: tasks start from the same
+weights, run noise-contrastive estimation over their own documents, and each
+unit's results are averaged over the tasks that met it.
+
+Scores are normalised.  Units are dealt into classes by frequency, and a
+unit's probability is that of its class times its own within the class, so a
+token needs sums over the classes and over one class only.
 """
 
 from __future__ import annotations
@@ -25,16 +26,22 @@ from pyspark.sql import functions as F
 from farelens.llm.words import LOWER, NOT_SPACE, doc_remainder, text_buffer, word_hashes, word_spans
 from farelens.sources.workspace import new_run_dir
 
-#: Units for single words, and for all words that share an ending.
-WORD_UNITS = 768
+#: Words that occur so often in training have vectors of their own.
+LEAST_COUNT = 20
+#: Units for all rarer words that share an ending.
 ENDING_UNITS = 256
-UNITS = WORD_UNITS + ENDING_UNITS
 DIMENSIONS = 24
-#: Words whose counts every task knows; others are looked up with a join.
-COMMON_WORDS = 200_000
+#: Columns of the weights: a unit's vectors as the word before, as the word two
+#: before and as the predicted one, the last with its bias.
+ONE, TWO, OUTCOME = slice(0, DIMENSIONS), slice(DIMENSIONS, 2 * DIMENSIONS), slice(2 * DIMENSIONS, 3 * DIMENSIONS + 1)
+COLUMNS = OUTCOME.stop
 #: Tokens to a training step, and noise words that they share.
 STEP_TOKENS = 2048
 NOISE = 64
+#: Units whose weights travel together when tasks are averaged.
+BLOCK = 4096
+#: Numbers worked on at a time, so that they stay in the CPU's cache.
+SLICE = 1 << 16
 #: Stands for the end of a text, which is a token of its own.
 END_OF_TEXT = np.uint64(1)
 
@@ -76,75 +83,154 @@ def look_up(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 @dataclass
-class Units:
-    """Which unit a token belongs to: sorted hashes of the frequent words,
-    and the share of each unit among all tokens."""
+class Vocabulary:
+    """Units by falling frequency, cut into classes.
+
+    ``words`` are sorted hashes, ``logs`` the log10 of their counts plus one,
+    and ``word_units`` and ``ending_units`` say which unit each one is.
+    ``shares`` has the share of each unit among all tokens, and ``borders`` the
+    first unit of each class and the number of units.
+    """
 
     words: np.ndarray
+    logs: np.ndarray
+    word_units: np.ndarray
+    ending_units: np.ndarray
     shares: np.ndarray
+    borders: np.ndarray
 
-    def of(self, tokens: Tokens) -> np.ndarray:
+    @classmethod
+    def build(cls, words: np.ndarray, counts: np.ndarray, ending_counts: np.ndarray) -> Vocabulary:
+        """From the frequent words and what the rarer ones of each ending count."""
+        order = np.argsort(words)
+        sizes = np.concatenate([counts[order], ending_counts]) + 1.0
+        ranked = np.argsort(-sizes, kind="stable")
+        units = np.empty(len(sizes), np.int32)
+        units[ranked] = np.arange(len(sizes))
+        shares = sizes[ranked] / sizes.sum()
+        # equal sums of square roots keep the classes of frequent units small
+        roots = np.cumsum(np.sqrt(shares))
+        classes = np.ceil(roots / roots[-1] * np.ceil(np.sqrt(len(sizes)) / 2) - 1e-9)
+        borders = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
+        return cls(words[order], np.log10(counts[order] + 1.0), units[: len(words)], units[len(words) :], shares, borders)
+
+    @property
+    def before(self) -> int:
+        """Stands before the first word of a text."""
+        return len(self.shares)
+
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's unit, whether that is its own, and then its ``logs``."""
         at, known = look_up(self.words, tokens.hashes)
-        return np.where(known, at, WORD_UNITS + tokens.endings)
+        if not len(self.words):
+            return self.ending_units[tokens.endings], known, np.zeros(len(at))
+        return np.where(known, self.word_units[at], self.ending_units[tokens.endings]), known, np.where(known, self.logs[at], 0.0)
 
+    def with_starts(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The units of some texts with ``before`` twice ahead of each text."""
+        return np.insert(units, np.repeat(offsets[:-1], 2), self.before)
 
-def contexts(units: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The units one and two places before each token; UNITS before a text."""
-    one = np.concatenate([[UNITS], units[:-1]]) if len(units) else units
-    one[offsets[:-1]] = UNITS
-    two = np.concatenate([[UNITS], one[:-1]]) if len(units) else units
-    two[offsets[:-1]] = UNITS
-    return one, two
 
+def climb(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
+    """Move ``rows`` of the weights, which may repeat, up their slopes.
+    ``squares`` keeps the sums that scale the steps."""
+    rows, places = np.unique(rows, return_inverse=True)
+    width = slopes.shape[1]
+    cells = places[:, None] * width + np.arange(width)
+    slopes = np.bincount(cells.ravel(), slopes.ravel(), len(rows) * width).reshape(-1, width).astype(np.float32)
+    scale = squares[rows] + slopes**2
+    squares[rows] = scale
+    weights[rows] += 0.1 * slopes / np.sqrt(scale + 1)
 
-class LogBilinearModel:
-    """Vectors of the context's words, by place, and of the predicted unit."""
 
-    SHAPES = ((UNITS + 1, DIMENSIONS), (UNITS + 1, DIMENSIONS), (UNITS, DIMENSIONS), (UNITS,))
-
-    def __init__(self, weights: np.ndarray):
-        cuts = np.cumsum([int(np.prod(s)) for s in self.SHAPES])[:-1]
-        self.weights = weights
-        self.one, self.two, self.target, self.bias = (
-            part.reshape(s) for part, s in zip(np.split(weights, cuts), self.SHAPES, strict=True)
+class LogBilinearModel:
+    """Weights with a row for each unit, one for ``before`` and one for each
+    class, which has a predicted vector only."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        shares, borders = vocabulary.shares, vocabulary.borders
+        self.class_shares = np.add.reduceat(shares, borders[:-1])
+        self.class_of = np.repeat(np.arange(len(borders) - 1, dtype=np.int32), np.diff(borders))
+        self.first_class = len(shares) + 1
+        random = np.random.default_rng(11)
+        self.weights = random.standard_normal((self.first_class + len(self.class_shares), COLUMNS), np.float32)
+        self.weights *= 0.1
+        self.weights[:, -1] = np.log(np.concatenate([shares, [1], self.class_shares]))
+
+    def train(self, texts: np.ndarray) -> np.ndarray:
+        """Noise-contrastive estimation over units ``with_starts``: tell each
+        unit, and each class, from those of noise words drawn by their shares.
+        Returns how often each row was met."""
+        if not hasattr(self, "squares"):
+            self.squares, self.random = np.zeros_like(self.weights), np.random.default_rng(12)
+            self.reach = np.cumsum(self.vocabulary.shares)
+            self.expected = np.log(NOISE * np.append(self.vocabulary.shares, 1)).astype(np.float32)
+            self.class_expected = np.log(NOISE * self.class_shares).astype(np.float32)
+        for at in range(0, len(texts) - 2, STEP_TOKENS):
+            self.step(texts[at : at + STEP_TOKENS + 2])
+        units = texts[texts != self.vocabulary.before]
+        met = np.bincount(texts, minlength=len(self.weights))
+        met[self.first_class :] = np.bincount(self.class_of[units], minlength=len(self.class_shares))
+        return met
+
+    def step(self, rows: np.ndarray) -> None:
+        values = self.weights[rows]
+        context = np.ones((len(rows) - 2, DIMENSIONS + 1), np.float32)
+        np.add(values[1:-1, ONE], values[:-2, TWO], out=context[:, :-1])
+        predicted = np.flatnonzero(rows[2:] != self.vocabulary.before)
+        context, units = context[predicted], rows[2:][predicted]
+        noise = np.minimum(np.searchsorted(self.reach, self.random.random(NOISE)), len(self.reach) - 1)
+
+        def slopes(outcome: np.ndarray, expected: np.ndarray, others: np.ndarray, others_expected: np.ndarray) -> tuple:
+            real = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, outcome) - expected))
+            false = -1 / (1 + np.exp(others_expected - context @ others.T))
+            return real[:, None] * context, false.T @ context, real[:, None] * outcome + false @ others
+
+        classes, noise_classes = self.class_of[units], self.class_of[noise]
+        by_class, squares = self.weights[self.first_class :, OUTCOME], self.squares[self.first_class :, OUTCOME]
+        to_units, to_noise, pull = slopes(values[2:, OUTCOME][predicted], self.expected[units], self.weights[noise, OUTCOME], self.expected[noise])
+        to_classes, to_noise_classes, class_pull = slopes(
+            by_class[classes], self.class_expected[classes], by_class[noise_classes], self.class_expected[noise_classes]
         )
-
-    @classmethod
-    def start(cls, units: Units) -> LogBilinearModel:
-        size = sum(int(np.prod(s)) for s in cls.SHAPES)
-        model = cls(np.random.default_rng(11).normal(0, 0.1, size).astype(np.float32))
-        model.bias[:] = np.log(units.shares)
-        return model
-
-    def train(self, units: np.ndarray, one: np.ndarray, two: np.ndarray, noise_shares: np.ndarray, squares: list[np.ndarray]) -> None:
-        """One step of noise-contrastive estimation: tell the tokens from
-        noise words drawn by their shares.  ``squares`` keeps the sums that
-        scale the steps."""
-        random = np.random.default_rng(len(units) + int(units[:64].sum()))
-        noise = random.choice(UNITS, NOISE, p=noise_shares)
-        expected = np.log(NOISE * noise_shares).astype(np.float32)
-        context = self.one[one] + self.two[two]
-        target = self.target[units]
-        real = 1 / (1 + np.exp((context * target).sum(axis=1) + self.bias[units] - expected[units]))
-        false = -1 / (1 + np.exp(-(context @ self.target[noise].T + self.bias[noise] - expected[noise])))
-        pull = real[:, None] * target + false @ self.target[noise]
-
-        def gather(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-            return np.stack([np.bincount(index, values[:, d], size) for d in range(values.shape[1])], axis=1)
-
-        to_target = gather(units, real[:, None] * context, UNITS)
-        np.add.at(to_target, noise, false.T @ context)
-        to_bias = np.bincount(units, real, UNITS) + np.bincount(noise, false.sum(axis=0), UNITS)
-        slopes = [gather(one, pull, UNITS + 1), gather(two, pull, UNITS + 1), to_target, to_bias]
-        for weight, slope, square in zip((self.one, self.two, self.target, self.bias), slopes, squares, strict=True):
-            square += slope**2
-            weight += 0.1 * slope / np.sqrt(square + 1)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Weights of (word before, unit) and (word two before, unit), and the
-        logarithm of every context's sum over all units."""
-        first, second = self.one @ self.target.T + self.bias, self.two @ self.target.T
-        return first, second, np.log(np.exp(first) @ np.exp(second).T)
+        pull = (pull + class_pull)[:, :-1]
+        moves = np.zeros((len(rows) + NOISE, COLUMNS), np.float32)
+        moves[predicted + 1, ONE], moves[predicted, TWO], moves[predicted + 2, OUTCOME] = pull, pull, to_units
+        moves[len(rows) :, OUTCOME] = to_noise
+        climb(self.weights, self.squares, np.concatenate([rows, noise]), moves)
+        climb(by_class, squares, np.concatenate([classes, noise_classes]), np.concatenate([to_classes, to_noise_classes]))
+
+    def log_probabilities(self, texts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each unit's probability after the two before
+        it, for units ``with_starts``; without the starts."""
+        predicted = np.flatnonzero(texts != self.vocabulary.before)
+        units = texts[predicted]
+        context = np.ones((len(units), DIMENSIONS + 1), np.float32)
+        np.add(self.weights[texts[predicted - 1], ONE], self.weights[texts[predicted - 2], TWO], out=context[:, :-1])
+        # sorted by class, the tokens of a class are one product of matrices
+        classes = self.class_of[units]
+        order = np.argsort(classes, kind="stable")
+        context, units, classes = context[order], units[order], classes[order]
+        by_class = self.weights[self.first_class :, OUTCOME]
+        out = np.einsum("ij,ij->i", context, self.weights[units, OUTCOME] + by_class[classes])
+        room = np.empty(max(SLICE, 16 * int(np.diff(self.vocabulary.borders).max())), np.float32)
+
+        def subtract_sums(start: int, end: int, outcomes: np.ndarray) -> None:
+            size = max(SLICE // len(outcomes), 16)
+            for at in range(start, end, size):
+                part = slice(at, min(at + size, end))
+                sums = room[: (part.stop - at) * len(outcomes)].reshape(-1, len(outcomes))
+                np.matmul(context[part], outcomes.T, out=sums)
+                out[part] -= np.log(np.exp(sums, out=sums) @ np.ones(len(outcomes), np.float32))
+
+        subtract_sums(0, len(units), by_class)
+        places = np.searchsorted(classes, np.arange(len(by_class) + 1))
+        for k in np.flatnonzero(np.diff(places)):
+            first, last = self.vocabulary.borders[k : k + 2]
+            subtract_sums(places[k], places[k + 1], self.weights[first:last, OUTCOME])
+        back = np.empty_like(out)
+        back[order] = out
+        return back
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -164,33 +250,40 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def train_model(docs: DataFrame, units: Units) -> LogBilinearModel:
+def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     """Average of the models that tasks train on their share of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(units)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = shared.value
-        model, seen = LogBilinearModel.start(units), 0
-        squares = [np.zeros(s) for s in LogBilinearModel.SHAPES]
+        model = LogBilinearModel(shared.value)
+        met = np.zeros(len(model.weights), np.int64)
         for batch in batches:
-            tokens = tokenize(batch.column(0))
-            own = units.of(tokens)
-            one, two = contexts(own, tokens.offsets)
-            for at in range(0, len(own), STEP_TOKENS):
-                step = slice(at, at + STEP_TOKENS)
-                model.train(own[step], one[step], two[step], units.shares, squares)
-            seen += len(own)
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(model.weights))), pa.array(model.weights.astype(np.float64) * seen), pa.array(np.full(len(model.weights), seen))],
-                names=["place", "weighted", "seen"],
-            )
-
-    trained = docs.select("text").mapInArrow(run, "place long, weighted double, seen long")
-    means = trained.groupBy("place").agg((F.sum("weighted") / F.sum("seen")).alias("weight")).toPandas()  # one row for each weight
-    model = LogBilinearModel.start(units)
-    model.weights[means["place"].to_numpy()] = means["weight"].to_numpy()
-    return LogBilinearModel(model.weights)
+            for at in range(0, batch.num_rows, 512):
+                tokens = tokenize(batch.column(0).slice(at, 512))
+                met += model.train(shared.value.with_starts(shared.value.look_up(tokens)[0], tokens.offsets))
+        for block in range(0, len(met), BLOCK):
+            rows = block + np.flatnonzero(met[block : block + BLOCK])
+            if len(rows):
+                parts = rows.astype(np.int32), met[rows], model.weights[rows].astype(np.float16)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([p.tobytes()]) for p in parts)], names=["block", "rows", "met", "weights"])
+
+    def average(parts: pa.Table) -> pa.Table:
+        block = parts["block"][0].as_py()
+        sums, total = np.zeros((BLOCK, COLUMNS)), np.zeros(BLOCK)
+        for rows, met, weights in zip(parts["rows"], parts["met"], parts["weights"], strict=True):
+            at, n = np.frombuffer(rows.as_buffer(), np.int32) - block, np.frombuffer(met.as_buffer(), np.int64)
+            sums[at] += n[:, None] * np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, COLUMNS)
+            total[at] += n
+        rows = np.flatnonzero(total)
+        means = (sums[rows] / total[rows, None]).astype(np.float32)
+        return pa.table({"rows": [(block + rows).astype(np.int32).tobytes()], "weights": [means.tobytes()]})
+
+    trained = docs.select("text").mapInArrow(run, "block long, rows binary, met binary, weights binary")
+    means = trained.groupBy("block").applyInArrow(average, "rows binary, weights binary")
+    model = LogBilinearModel(vocabulary)
+    for rows, weights in means.toLocalIterator():
+        model.weights[np.frombuffer(rows, np.int32)] = np.frombuffer(weights, np.float32).reshape(-1, COLUMNS)
+    return model
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -213,43 +306,24 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     training = docs.where(is_training)
     counts = stored(count_words(training), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    frequent = common.head(WORD_UNITS)
-    endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.sum(F.col("n") + 1).alias("smoothed")).toPandas()
-
-    # what is left of each ending once the frequent words have units of their own
+    frequent = counts.where(F.col("n") >= LEAST_COUNT).select("word", "n").toPandas()
+    endings = counts.where(F.col("n") < LEAST_COUNT).groupBy("ending").agg(F.sum("n").alias("n"), F.sum(F.col("n") + 1).alias("smoothed")).toPandas()
     rest, smoothed = np.zeros(ENDING_UNITS), np.zeros(ENDING_UNITS)
     rest[endings["ending"]], smoothed[endings["ending"]] = endings["n"], endings["smoothed"]
-    np.subtract.at(rest, frequent["ending"], frequent["n"])
-    np.subtract.at(smoothed, frequent["ending"], frequent["n"] + 1)
-    hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    sizes = np.zeros(UNITS)
-    sizes[: len(order)] = frequent["n"].to_numpy()[order]
-    sizes[WORD_UNITS:] = rest
-    units = Units(hashes[order], (sizes + 1) / (sizes.sum() + UNITS))
-    model = train_model(training, units) if total else LogBilinearModel.start(units)
-
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    known = words[order], np.log10(common["n"].to_numpy(np.float64)[order] + 1)
-    shared = spark.sparkContext.broadcast((units, model, known, np.log10(smoothed + 1)))
+    vocabulary = Vocabulary.build(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), rest)
+    model = train_model(training, vocabulary) if total else LogBilinearModel(vocabulary)
+    shared = spark.sparkContext.broadcast((model, np.log10(smoothed + 1)))
     kept = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, model, (words, logs), unit_logs = shared.value
-        first, second, sums = model.tables()
+        model, ending_logs = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 tokens = tokenize(part.column(1).field("text"))
-                own = units.of(tokens)
-                one, two = contexts(own, tokens.offsets)
-                place, found = look_up(words, tokens.hashes)
-                logs_here = np.where(found, logs[place] if len(logs) else 0.0, 0.0)
-                shares_unit = own >= WORD_UNITS
-                scores = (first[one, own] + second[two, own] - sums[one, two]) / np.log(10)
-                scores = scores + np.where(shares_unit, logs_here - unit_logs[np.maximum(own - WORD_UNITS, 0)], 0)
+                own, found, logs_here = model.vocabulary.look_up(tokens)
+                scores = model.log_probabilities(model.vocabulary.with_starts(own, tokens.offsets)) / np.log(10)
+                scores = scores - np.where(found, 0, ending_logs[tokens.endings])
                 rare = np.cumsum(~found)
                 ends = np.concatenate([[0], rare])[tokens.offsets]
                 starts = tokens.offsets[:-1]

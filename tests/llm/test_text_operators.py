@@ -206,10 +206,32 @@ def test_language_model_beats_word_shares_on_new_texts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_contexts_of_all_repeated_words(spark):
+    rng = random.Random(8)
+    # made-up words: many frequent ones, and two topics whose words all end alike
+    frequent = [f"w{i}" for i in range(800)]
+    topics = [[f"{name}{i}ing" for i in range(500)] for name in "ab"]
+    texts = [" ".join(rng.choices(frequent, k=200)) for _ in range(800)]
+    texts += [" ".join(rng.choices(topics[i % 2], k=200)) for i in range(600)]
+    words = [rng.choices(t, k=200) for t in topics]
+    apart = [" ".join(w) for w in words]
+    both = rng.sample(sum(words, []), 400)
+    mixed = [" ".join(both[:200]), " ".join(both[200:])]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate([*apart, *mixed, *texts])), "doc_id long, text string").coalesce(1)
+    scores = [r.score for r in language_model.score_texts(docs, F.col("doc_id") > 3).orderBy("doc_id").take(4)]
+    assert sum(scores[:2]) > sum(scores[2:]) + 20
+
+
 def test_language_model_probabilities_add_up_to_one():
-    shares = np.full(language_model.UNITS, 1 / language_model.UNITS)
-    first, second, sums = language_model.LogBilinearModel.start(language_model.Units(np.empty(0, np.uint64), shares)).tables()
-    assert np.exp(first[3] + second[5] - sums[3, 5]).sum() == pytest.approx(1, rel=1e-4)
+    counts = np.arange(20, 1020)
+    vocabulary = language_model.Vocabulary.build(np.arange(1000, dtype=np.uint64), counts, np.full(language_model.ENDING_UNITS, 7))
+    assert len(vocabulary.shares) == 1000 + language_model.ENDING_UNITS and len(vocabulary.borders) > 10
+    units = np.arange(len(vocabulary.shares))
+    model = language_model.LogBilinearModel(vocabulary)
+    model.train(vocabulary.with_starts(units, np.array([0, 700, len(units)])))
+    texts = np.stack([np.full_like(units, vocabulary.before), np.full_like(units, vocabulary.before), np.full_like(units, 3), np.full_like(units, 5), units], axis=1)
+    assert np.exp(model.log_probabilities(texts.ravel())[2::3]).sum() == pytest.approx(1, rel=1e-4)
 
 
 def test_shards_are_exact_and_gapless(docs, rows):
