@@ -104,11 +104,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive every page and read the archive back: page_id, payload_bytes,
-    payload_digest, record_type, refers_to."""
+    """Archive every page and rebuild every record: page_id, payload_bytes,
+    payload_digest, record_type, refers_to.  Size and digest are those of the
+    payload in the rebuilt record, or of the one that a revisit refers to."""
     path = output or new_run_dir(spark, "archive")
     write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path, captured_at="1970-01-01T00:00:00Z")
-    sizes = read_payloads(spark, path).select("digest", "payload_bytes")
-    return read_records(spark, path).join(sizes, "digest").select(
-        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    length = F.regexp_extract("header", r"\r\nContent-Length: ([0-9]+)\r\n", 1).cast("int")
+    body = F.col("record").substr(F.octet_length("header") + 1, length)
+    payload = F.when(F.col("record_type") == "revisit", F.col("payload")).otherwise(body)
+    whole = F.octet_length("record") == F.octet_length("header") + length + 4
+    return read_archive(spark, path).select(
+        "page_id",
+        F.when(whole, F.octet_length(payload).cast("long")).otherwise(F.raise_error(F.lit("incomplete record")).cast("long")).alias("payload_bytes"),
+        F.sha2(payload, 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from farelens.llm import neighbours, url_lists, warc
@@ -45,6 +47,18 @@ def test_no_vectors_no_neighbours(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
 
+def test_archived_pages_are_read_from_rebuilt_records(spark, tmp_path, monkeypatch):
+    html = ["<p>short</p>", "<p>long</p>" * 20, "<p>long</p>" * 20, None]
+    spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = warc.archive_pages(spark, str(tmp_path)).orderBy("page_id").collect()
+    payloads = [(h or "").encode() for h in html]
+    assert [(r.payload_bytes, r.payload_digest) for r in out] == [(len(p), hashlib.sha256(p).hexdigest()) for p in payloads]
+    read = warc.read_archive
+    monkeypatch.setattr(warc, "read_archive", lambda *a: read(*a).withColumn("record", F.expr("substring(record, 1, octet_length(record) - 1)")))
+    with pytest.raises(Exception, match="incomplete record"):
+        warc.archive_pages(spark, str(tmp_path)).collect()
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     long, short = "<p>" + "é" * 100, "<p>"
     rows = [(5, "http://a/x", long), (2, "http://b/", long), (9, None, short), (1, "http://c/\r\nX: y", short), (7, "u", None), (8, "v", ""), (None, "w", long)]
