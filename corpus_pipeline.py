@@ -25,8 +25,9 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages of the table's ``lang`` column.
 
-    Texts that are null, have no letter or follow no language are rejected.
-    A text that mixes languages is kept: its words still have languages.
+    Only undetermined texts, which are null or have no letter, are rejected,
+    besides nearly even mixtures of four or more languages.  Other mixtures are
+    kept, and so are texts in a language that the column does not name.
     """
     judged = identify(docs, fit(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
