@@ -210,14 +210,18 @@ def train(texts: list[str], languages: list[str], steps: int = 20, seed: int = 0
 
 
 def training_sample(docs: DataFrame, language: str, docs_per_language: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """Texts and languages of at most ``docs_per_language`` rows for each
-    language, picked by a hash of their text among those of at most
+    """At most ``docs_per_language`` distinct texts for each language, with
+    their languages, picked by a hash of their text among those of at most
     ``max_chars`` characters."""
     known = docs.select("text", F.col(language).alias("language")).where(
         "text IS NOT NULL AND language IS NOT NULL"
     ).where(F.length("text") <= max_chars)
-    mixed = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    rows = known.withColumn("place", F.row_number().over(mixed)).where(F.col("place") <= docs_per_language).collect()
+    # repeats collapse as hashes, so that no whole text is shuffled for them
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    mixed = Window.partitionBy("language").orderBy("hash")
+    places = hashed.select("language", "hash").distinct().withColumn("place", F.row_number().over(mixed))
+    picked = F.broadcast(places.where(F.col("place") <= docs_per_language))
+    rows = hashed.join(picked, ["language", "hash"]).select("language", "hash", "text").distinct().orderBy("language", "hash").collect()
     return [r["text"] for r in rows], [r["language"] for r in rows]
 
 

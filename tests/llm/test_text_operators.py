@@ -165,6 +165,13 @@ def test_language_of_words_and_texts(spark):
     assert language_id.identify(nothing, language_id.fit(nothing)).first()["lang_pred"] == "und"
 
 
+def test_language_sample_has_no_repeats(spark):
+    texts = [f"text {i}" for i in range(8) for _ in range(20)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    sample, languages = language_id.training_sample(docs, "lang", 5, 100)
+    assert len(sample) == len(set(sample)) == 5 and languages == ["en"] * 5
+
+
 def test_forward_backward_equals_one_long_pass():
     rng = np.random.default_rng(3)
     scores, moves, first = rng.normal(size=(200, 3)), rng.normal(size=(3, 3)), np.zeros(200, bool)
