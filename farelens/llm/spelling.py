@@ -7,13 +7,15 @@ another with one edit has found a neighbour.
 
 Two words one edit apart agree in the first half of one of them, read forwards or
 backwards.  So there is a trie for each direction, and a walk starts at the node
-of the word's own first half, where few branches are left.  Edges skip nodes
-without a branch, which keeps the number of levels low even for very long words.
+of the word's own first half, where few branches are left.  There is also one for
+each length of word, so that a walk knows which kind of edit to expect.  Edges
+skip nodes without a branch, which keeps the number of levels low even for very
+long words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,32 +40,60 @@ def letter_runs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(runs).alias("word"))
 
 
+def _batch(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.RecordBatch:
+    values = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, columns.values(), strict=True)], names=list(columns))
+
+
+def _root(length: int, back: bool) -> int:
+    """The root of the trie for words of one length and direction."""
+    return 2 * length + back + 1
+
+
+def _child(node: int, letter: str) -> int:
+    return (node * BASE + ord(letter) + 1) % PRIME
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes of each word from just before its middle to its end, in both
     directions: id, back, position, node, next (null at the end), fixed (whether
     a walk can start there, or the word ends)."""
-    names = ["id", "back", "position", "node", "next", "fixed"]
-    types = [pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.string(), pa.bool_()]
+    columns = {"id": pa.int64(), "back": pa.bool_(), "position": pa.int32(), "node": pa.int64(), "next": pa.string(), "fixed": pa.bool_()}
     rows: list[tuple] = []
-
-    def flush() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
-
     for batch in batches:
         for number, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             middle = len(word) // 2
             for back in (False, True):
-                node = 1 + back
+                node = _root(len(word), back)
                 for position, letter in enumerate(word[::-1] if back else word):
                     if position >= middle - 1:
                         rows.append((number, back, position, node, letter, position <= middle + 1))
                         if len(rows) >= BATCH_ROWS:
-                            yield flush()
+                            yield _batch(rows, columns)
                             rows.clear()
-                    node = (node * BASE + ord(letter) + 3) % PRIME
+                    node = _child(node, letter)
                 rows.append((number, back, len(word), node, None, True))
     if rows:
-        yield flush()
+        yield _batch(rows, columns)
+
+
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the walks of each word start: back, reading, position, node and
+    longer, how many characters the words looked for have more (-1 to 1)."""
+    columns = {"back": pa.bool_(), "reading": pa.string(), "position": pa.int32(), "node": pa.int64(), "longer": pa.int32()}
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS // 6):
+            rows = []
+            for word in batch.column(0)[at : at + BATCH_ROWS // 6].to_pylist():
+                for back in (False, True):
+                    reading = word[::-1] if back else word
+                    start = (len(word) + back) // 2
+                    for longer in (-1, 0, 1):
+                        node = _root(len(word) + longer, back)
+                        for letter in reading[:start]:
+                            node = _child(node, letter)
+                        rows.append((back, reading, start, node, longer))
+            yield _batch(rows, columns)
 
 
 def _stored(rows: DataFrame, step: str) -> DataFrame:
@@ -90,7 +120,8 @@ def _trie(words: DataFrame) -> DataFrame:
 
 
 def _edges(ways: DataFrame) -> DataFrame:
-    """node, label, child and, where a word ends at the child, that word."""
+    """node, label, child and either the word that ends at the child (found) or
+    the letters that may follow it (after)."""
     steps = F.transform(
         F.sequence(F.lit(1), F.size("nodes") - 1),
         lambda i: F.struct(
@@ -102,7 +133,9 @@ def _edges(ways: DataFrame) -> DataFrame:
             F.when(i == F.size("nodes") - 1, F.col("reading")).alias("found"),
         ),
     )
-    return ways.select(F.explode(steps).alias("edge")).select("edge.*").groupBy("node", "label", "child").agg(F.max("found").alias("found"))
+    edges = ways.select(F.explode(steps).alias("edge")).select("edge.*").distinct()
+    letters = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.left("label", F.lit(1))), "").alias("after"))
+    return edges.join(letters, "child", "left")
 
 
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
@@ -112,39 +145,38 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     numbered = _stored(words.select(F.monotonically_increasing_id().alias("id"), "word"), "words")
     ways = _trie(numbered)
     edges = _stored(_edges(ways), "edges")
+    ended = F.col("position") == F.char_length("reading")
+    following = F.substring(F.col("reading"), F.col("position") + 1, F.lit(1))
 
-    half = F.floor(F.char_length("reading") / 2)
-    start = F.when(F.col("back"), F.char_length("reading") - half).otherwise(half)
-    own = F.get(F.filter("nodes", lambda n: n["position"] == start), F.lit(0))
-    frontier = ways.select("back", "reading", own["position"].alias("position"), own["node"].alias("node"), F.lit(0).alias("edits"))
+    starts = numbered.select("word").mapInArrow(_starts, "back boolean, reading string, position int, node long, longer int")
+    frontier = starts.withColumn("edited", F.lit(False))
 
-    def read(more: int) -> Column:
-        """The state after reading the label and ``more`` characters than it has."""
-        size = F.char_length("label") + more
+    def read(size: Column, fits: Callable[[Column], Column], edited: Column) -> Column:
+        """The state after reading ``size`` characters if they fit the label."""
         text = F.substring(F.col("reading"), F.col("position") + 1, size)
-        if more:
-            edits = F.when((F.col("edits") == 0) & (F.levenshtein(text, F.col("label"), 1) == 1), 1)
-        else:
-            edits = F.when(text == F.col("label"), F.col("edits")).when(
-                (F.col("edits") == 0) & (F.levenshtein(text, F.col("label"), 1) == 1), 1
-            )
-        return F.struct((F.col("position") + size).alias("position"), F.when(F.char_length(text) == size, edits).alias("edits"))
+        found = (F.char_length(text) == size) & fits(text)
+        return F.when(found, F.struct((F.col("position") + size).alias("position"), edited.alias("edited")))
+
+    size = F.char_length("label")
+    exactly = read(size, lambda text: text == F.col("label"), F.col("edited"))
+    with_edit = read(size - F.col("longer"), lambda text: ~F.col("edited") & (F.levenshtein(text, F.col("label"), 1) == 1), F.lit(True))
 
     pairs = None
     while True:
         reached = (
             frontier.join(edges, "node")
-            .select("back", "reading", "child", "found", F.explode(F.array(read(-1), read(0), read(1))).alias("state"))
-            .where("state.edits IS NOT NULL")
-            .select("back", "reading", "state.position", F.col("child").alias("node"), "state.edits", "found")
-            .distinct()
+            .select("back", "reading", "longer", "child", "found", "after", F.explode(F.array(exactly, with_edit)).alias("state"))
+            .where("state IS NOT NULL")
+            .select("back", "reading", "state.position", F.col("child").alias("node"), "longer", "state.edited", "found", "after")
+            .where(F.when(F.col("found").isNotNull(), F.col("edited") & ended).otherwise(~F.col("edited") | ~ended & F.contains("after", following)))
+            .drop("after")
         )
         level = _stored(reached, "frontier")
-        ended = level.where("found IS NOT NULL AND edits = 1 AND position = char_length(reading)").select(
+        met = level.where("found IS NOT NULL").select(
             _in_direction(F.col("reading")).alias("word"), _in_direction(F.col("found")).alias("near")
         )
-        pairs = ended if pairs is None else pairs.unionByName(ended)
-        frontier = level.drop("found")
+        pairs = met if pairs is None else pairs.unionByName(met)
+        frontier = level.where("found IS NULL").drop("found")
         if level.isEmpty():
             break
     # nodes share a name only if two hashes collide, which this would notice
