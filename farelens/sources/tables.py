@@ -9,11 +9,8 @@ silently widened or filled with NULLs.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farelens.schema import (
     PAYMENT_TYPE_SCHEMA,
@@ -21,10 +18,7 @@ from farelens.schema import (
     TRIP_SCHEMA,
     ZONE_TEXT_SCHEMA,
 )
-
-
-class SchemaMismatchError(ValueError):
-    """Raised when stored files do not carry the declared columns and types."""
+from farelens.sources.file_checks import check_parquet_schema
 
 
 def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
@@ -36,38 +30,6 @@ def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}{suffix}"
 
 
-# Footers asked for at a time.
-FOOTER_THREADS = 32
-
-
-def _schema_mismatch(path: str, stored: T.StructType, declared: T.StructType) -> str | None:
-    got = [(f.name, f.dataType) for f in stored.fields]
-    want = [(f.name, f.dataType) for f in declared.fields]
-    if got != want:
-        return f"{path}: stored schema {stored.simpleString()} differs from declared {declared.simpleString()}"
-    return None
-
-
-def check_parquet_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail unless every file under ``path`` has exactly the declared fields.
-
-    A merged schema would hide a file that lacks a column, whose rows would
-    then read as NULL, so each file is checked on its own, however many there
-    are.  Spark reads each footer in a task; the tasks of many files run side
-    by side.
-    """
-    files = spark.read.schema(declared).parquet(path).inputFiles()
-
-    def problem(file: str) -> str | None:
-        return _schema_mismatch(file, spark.read.parquet(file).schema, declared)
-
-    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
-        for found in pool.map(problem, files):
-            if found:
-                pool.shutdown(wait=False, cancel_futures=True)
-                raise SchemaMismatchError(found)
-
-
 def read_trip_files(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """All trip files under ``path`` as one table under the declared schema.
 

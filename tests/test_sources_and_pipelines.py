@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farelens.plans import pipelines
 from farelens.schema import TRIP_SCHEMA, ZONE_TEXT_SCHEMA
+from farelens.sources.file_checks import SchemaMismatchError
 from farelens.sources.sinks import read_result, write_result
-from farelens.sources.tables import SchemaMismatchError, read_trip_files, read_zone_lookup, read_zone_lookup_typed
+from farelens.sources.tables import read_trip_files, read_zone_lookup, read_zone_lookup_typed
 from tests.conftest import normalise, trip
 
 
