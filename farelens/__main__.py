@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         ingest.add_argument(f"--{name}", required=True)
     ingest.add_argument("--interval", default="1 minute")
     ingest.add_argument("--files-per-batch", type=int, help="most files that one micro-batch takes in (default: all that wait)")
+    ingest.add_argument("--report", help="check each arriving file as a whole, set bad ones aside and report on all of them here")
     ingest.add_argument("--once", action="store_true", help="process the files present, then stop")
     return parser
 
@@ -82,11 +83,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         _run(spark, args)
     else:
-        from farelens.streaming.jobs import start_clean_ingest
+        from farelens.streaming.checked_ingest import FILES_PER_BATCH, start_checked_ingest
+        from farelens.streaming.jobs import run_until_caught_up, start_clean_ingest
         from farelens.streaming.sources import trip_stream
 
-        from farelens.streaming.jobs import run_until_caught_up
-
+        if args.report:
+            places = (args.source, args.table, args.quarantine, args.report, args.checkpoint)
+            limit = args.files_per_batch or FILES_PER_BATCH
+            run_until_caught_up(start_checked_ingest(spark, *places, files_per_batch=limit, available_now=args.once, interval=args.interval))
+            return
         queries = start_clean_ingest(
             trip_stream(spark, args.source, args.files_per_batch),
             args.table,

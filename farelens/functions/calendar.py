@@ -132,3 +132,17 @@ def in_month(
         term = in_period(ts, lo, hi) if zone is None else in_local_period(ts, lo, hi, zone)
         cond = term if cond is None else cond | term
     return cond if cond is not None else F.lit(False)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one wall-clock value to another, to the microsecond
+    (decimal), with no time zone involved."""
+    first = F.col(start) if isinstance(start, str) else start
+    last = F.col(end) if isinstance(end, str) else end
+    return (last - first).cast("interval second").cast("decimal(20,6)")
+
+
+def hours_after(start: str | datetime, hours: Column) -> Column:
+    """The wall-clock value some whole hours after ``start``."""
+    zero = F.lit(0)
+    return ntz(start) + F.make_dt_interval(zero, hours.cast("int"), zero, zero.cast("decimal(18,6)"))

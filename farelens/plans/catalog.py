@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farelens.plans import approx, pipelines, profile, questions, summaries, trips
+from farelens.plans import approx, demand, fares, movements, pipelines, profile, questions, summaries, trips
 
 JOBS = {
     "max_tip_in_zone": questions.max_tip_in_zone,
@@ -64,6 +64,13 @@ JOBS = {
     "total_mismatch_by_month": profile.total_mismatch_by_month,
     "trip_time_anomalies_by_month": profile.trip_time_anomalies_by_month,
     "dedupe_trips": profile.dedupe_trips,
+    "late_trips_by_month": movements.late_trips_by_month,
+    "trips_under_way": movements.trips_under_way,
+    "wait_for_next_pickup": movements.wait_for_next_pickup,
+    "monthly_revenue_statement": fares.monthly_revenue_statement,
+    "estimate_fares": fares.estimate_fares,
+    "forecast_zone_demand": demand.forecast_zone_demand,
+    "zone_demand_shifts": demand.zone_demand_shifts,
 }
 
 # Jobs that write their own output folder(s); they take it as ``output``,

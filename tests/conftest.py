@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from farelens.schema import TRIP_COLUMNS, TRIP_SCHEMA, ZONE_TEXT_SCHEMA
 
-TABLES = ["taxi_trips", "taxi_zones", "payment_types", "rate_codes"]
+TABLES = ["taxi_trips", "taxi_zones", "payment_types", "rate_codes", "trip_arrivals"]
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import pipelines, profile, questions, summaries, trips
+from farelens.plans import fares, movements, pipelines, profile, questions, summaries, trips
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -80,6 +80,10 @@ CASES = [
     (pipelines.write_trips_by_month, pipelines.WRITE_TRIPS_BY_MONTH_SQL),
     (pipelines.backfill_month, pipelines.BACKFILL_MONTH_SQL),
     (pipelines.export_clean_trips_csv, pipelines.EXPORT_CLEAN_TRIPS_CSV_SQL),
+    (fares.monthly_revenue_statement, fares.MONTHLY_REVENUE_STATEMENT_SQL),
+    (movements.late_trips_by_month, movements.LATE_TRIPS_BY_MONTH_SQL),
+    (movements.trips_under_way, movements.TRIPS_UNDER_WAY_SQL),
+    (movements.wait_for_next_pickup, movements.WAIT_FOR_NEXT_PICKUP_SQL),
 ]
 
 
