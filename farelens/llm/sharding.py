@@ -13,13 +13,13 @@ from __future__ import annotations
 from math import exp, lgamma
 from random import Random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.sources.workspace import new_run_dir
 
 #: The matrix has at most this many lines; more partitions share them.
-MAX_BLOCKS = 4096
+MAX_BLOCKS = 1 << 16
 
 #: Rows that one task permutes within a shard.
 ROWS_PER_BUCKET = 100_000
@@ -79,6 +79,17 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> list[
     return matrix
 
 
+def random_keys(seed: int) -> tuple[Column, Column]:
+    """Two independent random columns.
+
+    Spark adds a partition's number to the seed it is given, so the two seeds are
+    drawn from all 62-bit numbers: close ones would repeat each other's keys in
+    neighbouring partitions.
+    """
+    random = Random(seed)
+    return F.rand(random.getrandbits(62)), F.rand(random.getrandbits(62))
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row of ``rows`` with its ``shard`` (int, from 0) and its ``slot``
     there (long, without gaps from 0); columns of those names are replaced.
@@ -92,11 +103,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     spark = rows.sparkSession
     kept = rows.drop("shard", "slot")
     fixed = new_run_dir(spark, "shards")
+    first_key, second_key = random_keys(seed)
     kept.select(
         F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"),
         (F.spark_partition_id() % MAX_BLOCKS).alias("block"),
-        F.rand(seed).alias("first_key"),
-        F.rand(seed + 1).alias("second_key"),
+        first_key.alias("first_key"),
+        second_key.alias("second_key"),
     ).write.parquet(fixed)
     table = spark.read.parquet(fixed)
 

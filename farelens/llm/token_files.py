@@ -34,7 +34,8 @@ LOWEST = 1 << 31
 
 #: Texts are cut at spaces, and where a run of Latin letters meets a space or
 #: ASCII punctuation; tokenizers that work on words never merge across these.
-CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ſ]++(?=[^\w\x80-\U0010ffff]|\Z)|[^ ]+")
+#: The letter İ is left out, since it becomes two characters in lower case.
+CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ſ]++(?=[^\w\x80-\U0010ffff]|\Z)|[^ ]+")
 REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_CHARS = 64
 #: Stands between words that are encoded in one call.

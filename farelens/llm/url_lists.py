@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL without user, port and final dot; null
-    where there is none."""
-    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
+    where there is none.  A numeric address in brackets keeps them."""
+    host = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#@]+\]|[^/?#:@\[\]]+)", 1)
     host = F.rtrim(host, F.lit("."))
     return F.when(host != "", host)
 

@@ -87,3 +87,25 @@ def test_urls_are_judged_by_the_lists_of_their_day(spark):
     found = {r.page_id: [m.list_name for m in r.matches] for r in out.collect()}
     assert found == {1: [], 2: ["spam"], 3: ["other"], 4: [], 5: ["other", "spam"], 6: [], 7: [], 8: []}
     assert out.columns == [*rows.columns, "blocked", "matches"]
+
+
+def test_hosts_of_urls(spark):
+    hosts = {
+        "http://[2001:DB8::1]/x": "[2001:db8::1]", "https://u:p@[::1]:8080?q": "[::1]", "http://a.example:80/": "a.example", "http://[::1": None,
+        "http://b.example./": "b.example", "ftp://:80/": None, "mailto:x@y": None, "": None,
+    }
+    rows = spark.createDataFrame([(u,) for u in hosts], "url string")
+    assert {r[0]: r[1] for r in rows.select("url", url_lists.host_of(F.col("url"))).collect()} == hosts
+
+
+def test_numeric_hosts_are_told_apart(spark):
+    rows = spark.createDataFrame([(1, "http://[2001:db8::1]/"), (2, "http://[2001:db8::2]/")], "page_id long, url string").withColumn("fetched_at", F.lit(datetime(2024, 1, 2)))
+    changes = spark.createDataFrame([("spam", "[2001:db8::1]", True, datetime(2024, 1, 1))], "list_name string, domain string, listed boolean, changed_at timestamp")
+    assert {r.page_id: r.blocked for r in url_lists.filter_by_lists(rows, changes).collect()} == {1: True, 2: False}
+
+
+def test_no_captures_no_verdicts_and_no_pages_no_archive(spark, tmp_path):
+    captures = spark.createDataFrame([], "url string, fetched_at timestamp")
+    assert url_lists.filter_by_lists(captures, spark.createDataFrame([], "list_name string, domain string, listed boolean, changed_at timestamp")).count() == 0
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert warc.archive_pages(spark, str(tmp_path)).count() == 0

@@ -77,6 +77,15 @@ def test_token_files_round_trip_in_order(spark, docs, rows, tmp_path):
     assert [r.start for r in out] == np.cumsum([0, *[r.n_tokens for r in out]])[:-1].tolist()
 
 
+def test_words_are_cut_where_the_library_cuts_them():
+    path, library = tokenizer("word_bpe_49k.json")
+    with open(path) as file:
+        words = token_files.WordTokenizer(file.read())
+    texts = [f"BELED{chr(c)}YES{chr(c)}, An{chr(c)}. {chr(c)}! a{chr(c)}-b" for c in range(0xC0, 0x180)]
+    ids = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode(texts) == ids
+
+
 def test_entropy_coder_restores_skewed_and_single_valued_ids():
     rng = np.random.default_rng(1)
     for ids in (np.full(5000, 7), rng.geometric(0.3, 9999), np.array([60000])):
@@ -251,6 +260,12 @@ def test_shards_are_exact_and_gapless(docs, rows):
     assert Counter((r.doc_id, r.text) for r in out) == Counter((i, t) for i, t, *_ in rows)
 
 
+def test_random_keys_do_not_repeat_between_partitions_or_seeds(spark):
+    keys = [key.alias(f"k{seed}{n}") for seed in (0, 1) for n, key in enumerate(sharding.random_keys(seed))]
+    drawn = [x for row in spark.range(0, 2000, 1, 5).select(*keys).collect() for x in row]
+    assert len(set(drawn)) == len(drawn) == 8000
+
+
 def test_communication_matrix_follows_the_uniform_law():
     draws = [sharding.communication_matrix([4, 6], 2, seed) for seed in range(4000)]
     assert all([sum(c) for c in zip(*m, strict=True)] == [5, 5] and [sum(r) for r in m] == [4, 6] for m in draws)
