@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.bpe import encode_and_decode, read_vocabulary
@@ -22,6 +22,22 @@ from farelens.sources.workspace import new_run_dir
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but the text in one, ``document``, so that
+    no operator can mistake any of them for a column of its own."""
+    others = [F.col(_quoted(c)) for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", "lang", F.struct(*others).alias("document"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> list[Column]:
+    """``columns`` of the documents as they were before ``_packed``."""
+    return [packed["text"] if c == "text" else packed["document"].getField(c).alias(c) for c in columns]
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages of the table's ``lang`` column.
 
@@ -29,9 +45,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     besides nearly even mixtures of four or more languages.  Other mixtures are
     kept, and so are texts in a language that the column does not name.
     """
-    judged = identify(docs, fit(docs))
+    judged = identify(_packed(docs), fit(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select(*docs.columns)
+    return judged.where(known).select(*_unpacked(judged, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,20 +58,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = is_contaminated(find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
-    return found.where("NOT contaminated").select(*docs.columns)
+    found = is_contaminated(find_contamination(_packed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    return found.where("NOT contaminated").select(*_unpacked(found, docs.columns))
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``token_ids`` (little-endian unsigned 32-bit) and
-    ``n_tokens``.  The vocabulary lies in the folder that TOKENIZER_DIR names.
+    ``n_tokens``, which replace columns of those names.  The vocabulary lies in the folder that TOKENIZER_DIR names.
     A text that its ids do not give back stops the run."""
-    coded = encode_and_decode(docs, read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    coded = encode_and_decode(_packed(docs), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     same = F.col("decoded_text").eqNullSafe(F.coalesce("text", F.lit("")))
     n_tokens = F.when(same, (F.octet_length("token_ids") / 4).cast("long")).otherwise(
         F.raise_error(F.lit("token ids do not give back their text")).cast("long")
     )
-    return coded.withColumn("n_tokens", n_tokens).drop("decoded_text")
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens")]
+    return coded.select(*_unpacked(coded, kept), "token_ids", n_tokens.alias("n_tokens"))
 
 
 STAGES = [
