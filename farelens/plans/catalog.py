@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farelens.plans import approx, demand, fares, movements, pipelines, profile, questions, summaries, trips
+from farelens.plans import approx, audits, demand, fares, movements, pipelines, profile, questions, summaries, trips
 
 JOBS = {
     "max_tip_in_zone": questions.max_tip_in_zone,
@@ -71,6 +71,7 @@ JOBS = {
     "estimate_fares": fares.estimate_fares,
     "forecast_zone_demand": demand.forecast_zone_demand,
     "zone_demand_shifts": demand.zone_demand_shifts,
+    "shareable_trips_by_zone": audits.shareable_trips_by_zone,
 }
 
 # Jobs that write their own output folder(s); they take it as ``output``,
@@ -83,5 +84,6 @@ WRITING_JOBS = {
     "backfill_month": pipelines.backfill_month,
     "export_clean_trips_csv": pipelines.export_clean_trips_csv,
     "fare_per_mile_outliers": pipelines.fare_per_mile_outliers,
+    "reconcile_deliveries": audits.reconcile_deliveries,
     "run_question_set": pipelines.run_question_set,
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import fares, movements, pipelines, profile, questions, summaries, trips
+from farelens.plans import audits, fares, movements, pipelines, profile, questions, summaries, trips
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -83,6 +83,8 @@ CASES = [
     (fares.monthly_revenue_statement, fares.MONTHLY_REVENUE_STATEMENT_SQL),
     (movements.late_trips_by_month, movements.LATE_TRIPS_BY_MONTH_SQL),
     (movements.trips_under_way, movements.TRIPS_UNDER_WAY_SQL),
+    (audits.reconcile_deliveries, audits.RECONCILE_DELIVERIES_SQL),
+    (audits.shareable_trips_by_zone, audits.SHAREABLE_TRIPS_BY_ZONE_SQL),
     (movements.wait_for_next_pickup, movements.WAIT_FOR_NEXT_PICKUP_SQL),
 ]
 
