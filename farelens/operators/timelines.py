@@ -44,3 +44,16 @@ def next_at_or_after(df: DataFrame, key: str, ts: str, marks: DataFrame, mark: s
     found = both.withColumn("__next", F.min("__mark").over(not_before)).where(F.col("__row").isNotNull())
     same = found["__key"].eqNullSafe(carried["__k"]) & found["__day"].eqNullSafe(carried["__d"])
     return found.join(carried, same, "left").select("__row.*", F.coalesce("__next", "__later").alias(out))
+
+
+def total_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """``df``, one row for each time in ``order``, with the sum of ``value`` over
+    all smaller times; NULL comes first."""
+    placed = df.withColumn("__day", F.to_date(order))
+    days = placed.groupBy(F.col("__day").alias("__of")).agg(F.sum(value).alias("__sum"))
+    earlier_days = Window.orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    carried = days.select("__of", F.coalesce(F.sum("__sum").over(earlier_days), F.lit(0)).alias("__carried"))
+    earlier = Window.partitionBy("__day").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    running = placed.withColumn("__earlier", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+    joined = running.join(carried, running["__day"].eqNullSafe(carried["__of"]))
+    return joined.select(*df.columns, (F.col("__earlier") + F.col("__carried")).alias(out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farelens.plans import approx, audits, demand, fares, movements, pipelines, profile, questions, summaries, trips
+from farelens.plans import approx, audits, compaction, demand, fares, movements, pipelines, profile, questions, summaries, trips
 
 JOBS = {
     "max_tip_in_zone": questions.max_tip_in_zone,
@@ -84,6 +84,7 @@ WRITING_JOBS = {
     "backfill_month": pipelines.backfill_month,
     "export_clean_trips_csv": pipelines.export_clean_trips_csv,
     "fare_per_mile_outliers": pipelines.fare_per_mile_outliers,
+    "compact_trip_files": compaction.compact_trip_files,
     "reconcile_deliveries": audits.reconcile_deliveries,
     "run_question_set": pipelines.run_question_set,
 }
