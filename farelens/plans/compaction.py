@@ -39,9 +39,9 @@ def compact_trip_files(spark: SparkSession, data_dir: str, output: str | None =
     """Write all stored trips to ``output`` as one file for each ``file_number``,
     in drop-off order, and return them with that number.
 
-    Each file covers a short stretch of time, so a reader of a period can leave
-    out the others.  The old files are not touched; use the new ones once the
-    job has ended.
+    Each file covers a short stretch of time, and a filter on ``file_number``
+    leaves out all others.  The old files are not touched; use the new ones once
+    the job has ended.
     """
     output = output or new_run_dir(spark, "compact_trip_files")
     numbered = numbered_by_time(TripTables(spark, data_dir).trips(), rows_per_file)
