@@ -1,11 +1,10 @@
 """Finds benchmark text inside training documents with an FM-index.
 
-Each batch of documents becomes an index: the Burrows-Wheeler transform of its
-words in a wavelet matrix, with every sixteenth suffix position kept.  The
-benchmark's windows are searched backwards, all at once, and their
+The documents are indexed shard by shard: the Burrows-Wheeler transform of all
+words of a shard in a wavelet matrix, with every sixteenth suffix position
+kept.  The benchmark's windows are searched backwards, all at once, and their
 occurrences, walked back to the nearest kept position, merge into the spans to
-remove.  Words that cannot be part of any window (because no benchmark text
-has them next to each other) are left out of the index.
+remove.
 """
 
 from __future__ import annotations
@@ -25,48 +24,67 @@ from farelens.sources.workspace import new_run_dir
 WINDOW_WORDS = 13
 #: Benchmark text that tasks hold at a time; more is searched in several passes.
 BENCHMARK_BYTES = 16_000_000
+#: Text that one index covers; a longer document has an index of its own.
+SHARD_BYTES = 4_000_000
 #: One suffix position in so many is kept.
 KEPT_POSITIONS = 16
-#: Numbers in an indexed text: its end, a break between runs, then words.
+#: Numbers in an indexed shard: its end, a break after each text, then words.
 END, BREAK, FIRST_WORD = 0, 1, 2
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of the suffixes in order, by doubling the length that
-    they are sorted to."""
+    """Start positions of the suffixes in order.  ``text`` ends with its only
+    zero.
+
+    Suffixes are sorted by as many numbers as fit into 64 bits; those that tie
+    are then sorted by twice as many, and so on, until none do.
+    """
     n = len(text)
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while True:
-        key = rank * (n + 1)
-        key[: max(0, n - length)] += rank[length:] + 1
-        order = np.argsort(key, kind="stable")
-        changes = np.diff(key[order]) != 0
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(changes)])
-        if changes.all():
-            return order
+    bits = int(text.max()).bit_length() or 1
+    length = 63 // bits
+    key = np.zeros(n, np.int64)
+    for i in range(length):
+        key <<= bits
+        key[: max(0, n - i)] |= text[i:]
+    order, rank, slots = np.empty(n, np.int64), np.empty(n, np.int64), np.arange(n)
+    suffixes = slots
+    while len(slots):
+        by_key = np.argsort(key)
+        key, suffixes = key[by_key], suffixes[by_key]
+        order[slots] = suffixes
+        first = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        # suffixes that tie share the rank of the first of them
+        rank[suffixes] = slots[np.maximum.accumulate(np.where(first[:-1], np.arange(len(slots)), 0))]
+        slots = slots[~(first[:-1] & first[1:])]
+        suffixes = order[slots]
+        key = rank[suffixes] * n + rank[np.minimum(suffixes + length, n - 1)]
         length *= 2
+    return order
 
 
 class WaveletMatrix:
     """Counts the occurrences of a value before a position."""
 
     def __init__(self, values: np.ndarray):
-        self._bits = max(1, int(values.max(initial=0)).bit_length())
+        highest = int(values.max(initial=0))
         self._zeros = []
-        for bit in reversed(range(self._bits)):
+        self._bits = range(max(1, highest.bit_length()) - 1, -1, -1)
+        for bit in self._bits:
             ones = (values >> bit) & 1 == 1
-            self._zeros.append(np.concatenate([[0], np.cumsum(~ones)]))
+            zeros = np.zeros(len(values) + 1, np.int32)
+            np.cumsum(~ones, out=zeros[1:])
+            self._zeros.append(zeros)
             values = np.concatenate([values[~ones], values[ones]])
+        self._begin = self._descend(np.arange(highest + 1), np.zeros(highest + 1, np.int64))
+
+    def _descend(self, value: np.ndarray, position: np.ndarray) -> np.ndarray:
+        for bit, zeros in zip(self._bits, self._zeros, strict=True):
+            before = zeros[position]
+            position = np.where((value >> bit) & 1 == 1, zeros[-1] + position - before, before)
+        return position
 
     def rank(self, value: np.ndarray, end: np.ndarray) -> np.ndarray:
-        start = np.zeros_like(end)
-        for bit, zeros in zip(reversed(range(self._bits)), self._zeros, strict=True):
-            one = (value >> bit) & 1 == 1
-            start = np.where(one, zeros[-1] + start - zeros[start], zeros[start])
-            end = np.where(one, zeros[-1] + end - zeros[end], zeros[end])
-        return end - start
+        return self._descend(value, end) - self._begin[value]
 
 
 class FmIndex:
@@ -79,21 +97,22 @@ class FmIndex:
         self._first = np.concatenate([[0], np.cumsum(np.bincount(text))])
         self._kept = np.where(order % KEPT_POSITIONS == 0, order, -1)
 
+    def __len__(self) -> int:
+        return len(self._last)
+
     def _back(self, value: np.ndarray, row: np.ndarray) -> np.ndarray:
         return self._first[value] + self._ranks.rank(value, row)
 
     def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows from .. to of the suffixes that begin with each pattern, the
-        patterns being right-aligned in their matrix."""
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), len(self._last), np.int64)
-        for i in range(1, patterns.shape[1] + 1):
+        patterns being right-aligned in their matrix and made of numbers that
+        the text has."""
+        low, high = self._first[patterns[:, -1]], self._first[patterns[:, -1] + 1]
+        for i in range(2, patterns.shape[1] + 1):
             going = np.flatnonzero((lengths >= i) & (low < high))
             value = patterns[going, -i]
-            value, absent = np.minimum(value, len(self._first) - 2), value > len(self._first) - 2
-            low[going] = self._back(value, low[going])
-            high[going] = np.where(absent, 0, self._back(value, high[going]))
-        return low, np.maximum(low, high)
+            low[going], high[going] = self._back(value, low[going]), self._back(value, high[going])
+        return low, high
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Where the suffixes of these rows start."""
@@ -113,9 +132,8 @@ class FmIndex:
 class Windows:
     """Distinct windows of some benchmark texts."""
 
-    vocabulary: np.ndarray  # sorted word hashes; a word's number is its place here + FIRST_WORD
-    neighbours: np.ndarray  # sorted codes of numbers that follow one another
-    patterns: np.ndarray  # right-aligned numbers of each window
+    vocabulary: np.ndarray  # sorted word hashes
+    patterns: np.ndarray  # right-aligned places of each window's words in the vocabulary
     lengths: np.ndarray
     items: list[list[str]]  # ids of the texts that have each window
 
@@ -126,7 +144,6 @@ def cut_windows(items: list[tuple[str, str]], size: int = WINDOW_WORDS) -> Windo
     data = LOWER[data]
     starts, ends = word_spans(data, offsets, ALPHANUMERIC)
     vocabulary, numbers = np.unique(word_hashes(data, starts, ends), return_inverse=True)
-    numbers = numbers + FIRST_WORD
     borders = np.searchsorted(starts, offsets)
     found: dict[tuple[int, ...], set[str]] = {}
     for (item, _), a, b in zip(items, borders, borders[1:], strict=False):
@@ -134,46 +151,38 @@ def cut_windows(items: list[tuple[str, str]], size: int = WINDOW_WORDS) -> Windo
         for i in range(max(1, len(words) - size + 1) if words else 0):
             found.setdefault(tuple(words[i : i + size]), set()).add(item)
     patterns = np.array([[0] * (size - len(w)) + list(w) for w in found], np.int64).reshape(-1, size)
-    pairs = np.unique(patterns[:, :-1] * (len(vocabulary) + FIRST_WORD) + patterns[:, 1:]) if len(found) else np.empty(0, np.int64)
-    return Windows(vocabulary, pairs, patterns, np.array([len(w) for w in found], np.int64), [sorted(x) for x in found.values()])
+    return Windows(vocabulary, patterns, np.array([len(w) for w in found], np.int64), [sorted(x) for x in found.values()])
 
 
-def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+def index_shard(hashes: np.ndarray, offsets: np.ndarray) -> tuple[FmIndex, np.ndarray, np.ndarray]:
+    """The index of all words of some texts, the sorted word hashes (a word's
+    number is its place there + ``FIRST_WORD``) and where each word stands in
+    the indexed sequence."""
+    vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    counts = np.diff(offsets)
+    positions = np.arange(len(hashes)) + np.repeat(np.arange(len(counts)), counts)
+    text = np.full(len(hashes) + len(counts) + 1, BREAK)
+    text[positions] = numbers + FIRST_WORD
+    text[-1] = END
+    return FmIndex(text), vocabulary, positions
 
 
 def find_windows(hashes: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences of windows in texts given as word hashes: the first word
     of each, and its window."""
-    none = np.empty(0, np.int64), np.empty(0, np.int64)
     if not len(hashes) or not len(windows.patterns):
-        return none
-    at = np.minimum(np.searchsorted(windows.vocabulary, hashes), len(windows.vocabulary) - 1)
-    numbers = np.where(windows.vocabulary[at] == hashes, at + FIRST_WORD, 0)
-    # a run goes on while the next word follows this one somewhere in the benchmark
-    goes_on = np.zeros(len(numbers), bool)
-    pairs = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-    codes = numbers[pairs] * (len(windows.vocabulary) + FIRST_WORD) + numbers[pairs + 1]
-    goes_on[pairs] = _is_in(codes, windows.neighbours)
-    goes_on[offsets[(offsets > 0) & (offsets <= len(numbers))] - 1] = False
-    run_ends = np.flatnonzero(~goes_on) + 1
-    run_starts = np.concatenate([[0], run_ends[:-1]])
-    fit = (run_ends - run_starts >= windows.lengths.min()) & (numbers[run_starts] > 0)
-    run_starts, sizes = run_starts[fit], (run_ends - run_starts)[fit]
-    if not len(sizes):
-        return none
-    # each run, then a break; ``source`` leads back to the word in the texts
-    ends = np.cumsum(sizes + 1)
-    source = np.arange(ends[-1]) + np.repeat(run_starts - (ends - sizes - 1), sizes + 1)
-    text = numbers[np.minimum(source, len(numbers) - 1)]
-    text[ends - 1] = BREAK
-    index = FmIndex(np.append(text, END))
-    low, high = index.search(windows.patterns, windows.lengths)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    index, vocabulary, positions = index_shard(hashes, offsets)
+    place = np.minimum(np.searchsorted(vocabulary, windows.vocabulary), len(vocabulary) - 1)
+    absent = vocabulary[place] != windows.vocabulary
+    possible = np.ones(len(windows.patterns), bool)
+    for i in range(1, windows.patterns.shape[1] + 1):
+        possible &= ~absent[windows.patterns[:, -i]] | (windows.lengths < i)
+    possible = np.flatnonzero(possible)
+    low, high = index.search(place[windows.patterns[possible]] + FIRST_WORD, windows.lengths[possible])
     counts = high - low
     rows = np.arange(counts.sum()) + np.repeat(low - (np.cumsum(counts) - counts), counts)
-    return source[index.locate(rows)], np.repeat(np.arange(len(counts)), counts)
+    return np.searchsorted(positions, index.locate(rows)), np.repeat(possible, counts)
 
 
 SPANS = "array<struct<first_word: int, end_word: int, start_byte: int, end_byte: int>>"
@@ -204,6 +213,14 @@ def _search_texts(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, list[l
     return np.diff(borders), spans, items
 
 
+def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, cut where their texts reach ``SHARD_BYTES``."""
+    begins = text_buffer(batch.column("row").field("text"))[1][:-1]
+    cuts = np.flatnonzero(np.diff(begins // SHARD_BYTES, prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
+        yield batch.slice(a, b - a)
+
+
 def _merged(spans: list[tuple]) -> list[tuple]:
     out: list[tuple] = []
     for s in sorted(spans):
@@ -242,7 +259,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         windows = spark.sparkContext.broadcast(cut_windows([(r["item_id"], r["text"]) for r in some]))
 
         def run(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (shard for whole in batches for shard in _shards(whole)):
                 counts, spans, items = _search_texts(batch.column("row").field("text"), windows.value)
                 if passes > 1:
                     names = ("first_word", "end_word", "start_byte", "end_byte")

@@ -153,12 +153,34 @@ def test_decontamination_covers_what_a_plain_search_covers(spark, monkeypatch):
     texts = [None, "", "!", "B"] + [" ".join(rng.choices("a b c É".split(), k=8)) + ", " + rng.choice(items)[1] for _ in range(25)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for limit in (decontamination.BENCHMARK_BYTES, 60):  # in one pass, and in several
+    # in one pass and in several, in one index and in many
+    for limit, shard in ((decontamination.BENCHMARK_BYTES, decontamination.SHARD_BYTES), (60, 100)):
         monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", limit)
+        monkeypatch.setattr(decontamination, "SHARD_BYTES", shard)
         out = decontamination.is_contaminated(decontamination.find_contamination(docs, benchmark)).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_hit, r["items"]) for r in out] == covered(texts, items)
 
 
+def test_shard_index_holds_every_word_and_finds_any_phrase():
+    rng = np.random.default_rng(3)
+    counts = [0, 1, 40, 0, 300, 40]
+    hashes = rng.integers(0, 4, sum(counts)).astype(np.uint64)
+    hashes[-40:] = hashes[1:41]  # a repeated text
+    index, vocabulary, positions = decontamination.index_shard(hashes, np.cumsum([0, *counts]))
+    assert len(index) == len(hashes) + len(counts) + 1
+    text = np.full(len(index), -1)
+    text[positions] = hashes
+    for size in (1, 2, 5, 40):
+        for start in rng.choice(positions[positions < len(index) - size], 20):
+            phrase = text[start : start + size]
+            if (phrase < 0).any():
+                continue
+            pattern = np.searchsorted(vocabulary, phrase.astype(np.uint64)) + decontamination.FIRST_WORD
+            low, high = index.search(pattern[None], np.array([size]))
+            found = sorted(index.locate(np.arange(low[0], high[0])).tolist())
+            assert found == [i for i in range(len(text) - size) if (text[i : i + size] == phrase).all()]
+
+
 def test_language_of_words_and_texts(spark):
     rng = random.Random(5)
     known = [(prose(rng, 60, x), x) for x in SYLLABLES for _ in range(40)]
