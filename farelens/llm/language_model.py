@@ -15,8 +15,9 @@ token needs sums over the classes and over one class only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,13 @@ COLUMNS = OUTCOME.stop
 #: Tokens to a training step, and noise words that they share.
 STEP_TOKENS = 2048
 NOISE = 64
-#: Units whose weights travel together when tasks are averaged.
+#: Tokens that one task trains on: enough to learn from, and to keep the weights
+#: that it sends small beside the texts that it reads.
+TASK_TOKENS = 8_000_000
+#: Units whose weights travel together when tasks are averaged, and how many
+#: tasks' weights are averaged at a time.
 BLOCK = 4096
+MERGED = 64
 #: Numbers worked on at a time, so that they stay in the CPU's cache.
 SLICE = 1 << 16
 #: Stands for the end of a text, which is a token of its own.
@@ -250,9 +256,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
-    """Average of the models that tasks train on their share of ``docs``."""
+def train_model(docs: DataFrame, vocabulary: Vocabulary, total: int) -> LogBilinearModel:
+    """Average of the models that tasks train on their share of ``docs``,
+    which have ``total`` tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    tasks = ceil(total / TASK_TOKENS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LogBilinearModel(shared.value)
@@ -267,28 +275,39 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
                 parts = rows.astype(np.int32), met[rows], model.weights[rows].astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([p.tobytes()]) for p in parts)], names=["block", "rows", "met", "weights"])
 
-    def average(parts: pa.Table) -> pa.Table:
-        block = parts["block"][0].as_py()
-        sums, total = np.zeros((BLOCK, COLUMNS)), np.zeros(BLOCK)
-        for rows, met, weights in zip(parts["rows"], parts["met"], parts["weights"], strict=True):
-            at, n = np.frombuffer(rows.as_buffer(), np.int32) - block, np.frombuffer(met.as_buffer(), np.int64)
-            sums[at] += n[:, None] * np.frombuffer(weights.as_buffer(), np.float16).reshape(-1, COLUMNS)
-            total[at] += n
-        rows = np.flatnonzero(total)
-        means = (sums[rows] / total[rows, None]).astype(np.float32)
-        return pa.table({"rows": [(block + rows).astype(np.int32).tobytes()], "weights": [means.tobytes()]})
-
-    trained = docs.select("text").mapInArrow(run, "block long, rows binary, met binary, weights binary")
-    means = trained.groupBy("block").applyInArrow(average, "rows binary, weights binary")
+    def averaging(kind: type) -> Callable[[pa.Table], pa.Table]:
+        def average(parts: pa.Table) -> pa.Table:
+            block = parts["block"][0].as_py()
+            sums, total = np.zeros((BLOCK, COLUMNS)), np.zeros(BLOCK, np.int64)
+            for rows, met, weights in zip(parts["rows"], parts["met"], parts["weights"], strict=True):
+                at, n = np.frombuffer(rows.as_buffer(), np.int32) - block, np.frombuffer(met.as_buffer(), np.int64)
+                sums[at] += n[:, None] * np.frombuffer(weights.as_buffer(), kind).reshape(-1, COLUMNS)
+                total[at] += n
+            rows = np.flatnonzero(total)
+            means = (sums[rows] / total[rows, None]).astype(np.float32)
+            found = (block + rows).astype(np.int32), total[rows], means
+            merged = [pa.array([block]), pa.array([parts["part"][0].as_py() // MERGED], pa.int32()), *(pa.array([x.tobytes()]) for x in found)]
+            return pa.table(merged, names=["block", "part", "rows", "met", "weights"])
+
+        return average
+
+    sent = "rows binary, met binary, weights binary"
+    means = docs.select("text").coalesce(tasks).mapInArrow(run, f"block long, {sent}").withColumn("part", F.spark_partition_id())
+    kind = np.float16
+    while tasks > 1 or kind is np.float16:
+        merged = means.groupBy("block", F.floor(F.col("part") / MERGED))
+        means = merged.applyInArrow(averaging(kind), f"block long, part int, {sent}")
+        tasks, kind = ceil(tasks / MERGED), np.float32
     model = LogBilinearModel(vocabulary)
-    for rows, weights in means.toLocalIterator():
+    for rows, weights in means.select("rows", "weights").toLocalIterator():
         model.weights[np.frombuffer(rows, np.int32)] = np.frombuffer(weights, np.float32).reshape(-1, COLUMNS)
     return model
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Every row of ``docs`` with the log10 probability of its whole text,
-    under a model of the rows that ``is_training`` holds for.
+    """Every row of ``docs`` (doc_id, text and any others) with the log10
+    probability of its whole text in the text's place, under a model of the
+    rows that ``is_training`` holds for.
 
     Adds n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (add-one unigram model) and score (log-bilinear model); columns
@@ -311,16 +330,16 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     rest, smoothed = np.zeros(ENDING_UNITS), np.zeros(ENDING_UNITS)
     rest[endings["ending"]], smoothed[endings["ending"]] = endings["n"], endings["smoothed"]
     vocabulary = Vocabulary.build(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), rest)
-    model = train_model(training, vocabulary) if total else LogBilinearModel(vocabulary)
+    model = train_model(training, vocabulary, total) if total else LogBilinearModel(vocabulary)
     shared = spark.sparkContext.broadcast((model, np.log10(smoothed + 1)))
-    kept = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = docs.drop("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, ending_logs = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                tokens = tokenize(part.column(1).field("text"))
+                tokens = tokenize(part.column(2))
                 own, found, logs_here = model.vocabulary.look_up(tokens)
                 scores = model.log_probabilities(model.vocabulary.with_starts(own, tokens.offsets)) / np.log(10)
                 scores = scores - np.where(found, 0, ending_logs[tokens.endings])
@@ -340,7 +359,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
                     names=["number", "row", "n_tokens", "n_common", "common_logs", "unit_score", "rare"],
                 )
 
-    numbered = kept.select(F.monotonically_increasing_id().alias("number"), F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"))
+    others = F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), others, "text")
     kind = numbered.schema["row"].dataType.simpleString()
     schema = f"number long, row {kind}, n_tokens long, n_common long, common_logs double, unit_score double, rare array<long>"
     scored = stored(numbered.mapInArrow(run, schema), "scores")

@@ -261,6 +261,17 @@ def test_language_model_learns_contexts_of_all_repeated_words(spark):
     assert sum(scores[:2]) > sum(scores[2:]) + 20
 
 
+def test_language_model_averages_many_tasks_in_rounds(spark, monkeypatch):
+    vocabulary = language_model.Vocabulary.build(np.arange(3, dtype=np.uint64), np.array([30, 20, 20]), np.full(language_model.ENDING_UNITS, 7))
+    docs = spark.createDataFrame([(f"one word{i} and another",) for i in range(40)], "text string").repartition(5)
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 40)
+    at_once = language_model.train_model(docs, vocabulary, 200).weights
+    monkeypatch.setattr(language_model, "MERGED", 2)
+    in_rounds = language_model.train_model(docs, vocabulary, 200).weights
+    assert np.abs(at_once - language_model.LogBilinearModel(vocabulary).weights).max() > 0.01
+    assert np.allclose(at_once, in_rounds, atol=1e-4)
+
+
 def test_language_model_probabilities_add_up_to_one():
     counts = np.arange(20, 1020)
     vocabulary = language_model.Vocabulary.build(np.arange(1000, dtype=np.uint64), counts, np.full(language_model.ENDING_UNITS, 7))
