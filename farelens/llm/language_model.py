@@ -245,12 +245,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = tokenize(batch.column(0))
-            words, first, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(tokens.endings[first].astype(np.int32)), pa.array(counts)],
-                names=["word", "ending", "n"],
-            )
+            for at in range(0, batch.num_rows, 2048):
+                tokens = tokenize(batch.column(0).slice(at, 2048))
+                words, first, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(tokens.endings[first].astype(np.int32)), pa.array(counts)],
+                    names=["word", "ending", "n"],
+                )
 
     counted = docs.select("text").mapInArrow(run, "word long, ending int, n long")
     return counted.groupBy("word", "ending").agg(F.sum("n").alias("n"))
