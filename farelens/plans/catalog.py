@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farelens.plans import approx, audits, compaction, demand, fares, movements, pipelines, profile, questions, summaries, trips
+from farelens.plans import approx, audits, compaction, demand, fares, movements, pipelines, profile, questions, rhythms, summaries, trips
 
 JOBS = {
     "max_tip_in_zone": questions.max_tip_in_zone,
@@ -71,6 +71,7 @@ JOBS = {
     "estimate_fares": fares.estimate_fares,
     "forecast_zone_demand": demand.forecast_zone_demand,
     "zone_demand_shifts": demand.zone_demand_shifts,
+    "group_zones_by_rhythm": rhythms.group_zones_by_rhythm,
     "shareable_trips_by_zone": audits.shareable_trips_by_zone,
 }
 
