@@ -9,7 +9,8 @@ Groups of copies can be huge, so no step lists all pairs of a group.  Equal
 sets are one node from the start.  In each bucket the best-connected node
 stands in for the group and is compared with every other.  Only nodes of one
 bucket that this leaves in different components are then compared with each
-other, so that no link between different texts is lost.
+other, so that no link between different texts is lost.  In a large bucket their
+differences from a common stand-in settle this without the texts.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ SKETCH_BITS = 2048
 #: groups, so that few of their pairs are left.  In standard deviations of the
 #: differing samples; the last leaves room for samples that share a bit, too.
 PASSES = (-1, 0.5, 7)
+#: Nodes in buckets of more than ``SMALL_BUCKET`` carry their differences from the
+#: stand-in, if these are at most ``MOST_DIFFERENCES`` shingles; for others the
+#: full sets decide.
+SMALL_BUCKET, MOST_DIFFERENCES = 32, 256
+#: Bitmap bits that tell which texts are candidates: 2048 bitmaps of 4 KB.
+BITMAP_BITS = 32768
 #: Chance that the bands miss a pair of just the wanted similarity.
 MISSED = 1e-5
 
@@ -167,13 +174,15 @@ def differing_bits(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, words)), F.bit_count(a[0].bitwiseXOR(b[0])))
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of their set keys a and b."""
+    return pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text")), "a").join(
+        texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text")), "b"
+    )
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     """The ``pairs`` (a, b) of set keys whose full sets are similar enough."""
-    both = (
-        pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text")), "a")
-        .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text")), "b")
-        .select("a", "b", "a_text", "b_text")
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +195,63 @@ def confirmed(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
                 keep = pa.array(similar, pa.bool_())
                 yield pa.RecordBatch.from_arrays([part.column(0).filter(keep), part.column(1).filter(keep)], names=["a", "b"])
 
-    return both.mapInArrow(run, "a binary, b binary")
+    return with_texts(pairs, texts).select("a", "b", "a_text", "b_text").mapInArrow(run, "a binary, b binary")
+
+
+def compared_with_hubs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
+    """``pairs`` (a, b) of a node and its stand-in with ``linked``, ``n``, the size
+    of a's set, and the shingles that it lacks and adds, null if they are many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                linked, sizes, lacks, adds = [], [], [], []
+                for x, y in zip(shingle_sets(part.column(2), rule.words), shingle_sets(part.column(3), rule.words), strict=True):
+                    lack, add = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
+                    few = len(lack) + len(add) <= MOST_DIFFERENCES
+                    linked.append(100 * (len(x) - len(add)) >= rule.percent * (len(y) + len(add)))
+                    sizes.append(len(x))
+                    lacks.append(lack.view(np.int64) if few else None)
+                    adds.append(add.view(np.int64) if few else None)
+                shingles = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:2], pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(lacks, shingles), pa.array(adds, shingles)],
+                    names=["a", "b", "linked", "n", "lacks", "adds"],
+                )
+
+    both = with_texts(pairs, texts).select("a", "b", "a_text", "b_text")
+    return both.mapInArrow(run, "a binary, b binary, linked boolean, n long, lacks array<long>, adds array<long>")
+
+
+def may_be_linked(a: Column, b: Column, rule: Rule) -> Column:
+    """Whether two nodes are linked by their differences (hub, n, lacks, adds)
+    from the same stand-in; true if they have none in common."""
+    shared = (
+        a["n"] - F.size(a["adds"]) - F.size(b["lacks"])
+        + F.size(F.array_intersect(a["lacks"], b["lacks"]))
+        + F.size(F.array_intersect(a["adds"], b["adds"]))
+    )
+    linked = (100 + rule.percent) * shared >= rule.percent * (a["n"] + b["n"])
+    return F.coalesce(a["hub"] != b["hub"], F.lit(True)) | linked
+
+
+def candidate_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """set_key and text of the ``ids`` (set_key, id, key).
+
+    Bitmaps of the candidates' text keys, 8 MB whatever the number of documents,
+    keep most other texts out of the join's shuffle.
+    """
+    bitmap = F.shiftrightunsigned("key", 53).alias("bitmap")
+    bits = F.bitmap_construct_agg(F.col("key").bitwiseAND(BITMAP_BITS - 1)).alias("bits")
+    bitmaps = ids.groupBy(bitmap).agg(bits)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    position = F.col("text_key").bitwiseAND(BITMAP_BITS - 1)
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")) == 1
+    likely = keyed.join(F.broadcast(bitmaps), (F.shiftrightunsigned("text_key", 53) == F.col("bitmap")) & is_set, "left_semi")
+    found = likely.join(ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    return found.select("set_key", "text").dropDuplicates(["set_key"])
 
 
 def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame:
@@ -219,10 +284,7 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
     standing = members.groupBy("set_key").agg(F.sum("size").alias("standing"))
     standing = stored(standing.join(nodes.select("set_key", "first"), "set_key"), "standing")
     ids = standing.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
-    found = docs.select("doc_id", "text").join(
-        ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    )
-    texts = stored(sketch_texts(found.select("set_key", "text").dropDuplicates(["set_key"]), rule), "texts")
+    texts = stored(sketch_texts(candidate_texts(docs, ids), rule), "texts")
     sketches = texts.select("set_key", "sketch")
 
     # the best-connected node of each bucket stands in for it; every node is
@@ -242,18 +304,25 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
 
     pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike(PASSES[-1])).select("a", "b")
 
-    roots = connected_components(confirmed(pairs, texts, rule))
+    compared = stored(compared_with_hubs(pairs, texts, rule), "compared")
+    roots = connected_components(compared.where("linked").select("a", "b"))
+    differences = compared.where("lacks IS NOT NULL").select(
+        F.col("a").alias("set_key"), F.struct(F.col("b").alias("hub"), "n", "lacks", "adds").alias("differences")
+    )
 
     # then nodes of one bucket that are still in different components
+    columns = ("set_key", "root", "sketch", "differences")
     for deviations in PASSES:
         placed = members.join(roots, F.col("set_key") == F.col("node"), "left").select(
-            "bucket", "set_key", F.coalesce("root", "set_key").alias("root")
+            "bucket", "size", "set_key", F.coalesce("root", "set_key").alias("root")
         )
         split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        apart = stored(placed.join(split.select("bucket"), "bucket").join(sketches, "set_key"), "apart")
-        a = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "root", "sketch")])
-        b = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("set_key", "root", "sketch")])
-        rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & alike(deviations))
+        apart = placed.join(split.select("bucket"), "bucket").join(sketches, "set_key").join(differences, "set_key", "left")
+        apart = stored(apart.withColumn("differences", F.expr(f"IF(size > {SMALL_BUCKET}, differences, NULL)")), "apart")
+        a = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
+        b = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in columns])
+        linkable = alike(deviations) & may_be_linked(F.col("a_differences"), F.col("b_differences"), rule)
+        rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & linkable)
         rest = rest.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
         found = stored(confirmed(rest, texts, rule), "more_links")
         if not found.isEmpty():  # the known components are stars by now, which need few rounds

@@ -99,15 +99,21 @@ def shingles(text: str | None, words: int) -> set[tuple[bytes, ...]]:
     return {tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
 
 
-@pytest.mark.parametrize("rule", [near_duplicates.Rule(), near_duplicates.Rule(words=3, percent=85)])
-def test_near_duplicates_match_all_pairs(docs, rows, rule):
-    sets = [shingles(t, rule.words) for _, t, *_ in rows]
-    group = list(range(len(rows)))
-    for a in range(len(rows)):
+def linked_groups(sets: list[set], percent: int) -> list[int]:
+    """The group of each set, found by comparing all pairs."""
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= rule.percent * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("rule", [near_duplicates.Rule(), near_duplicates.Rule(words=3, percent=85)])
+def test_near_duplicates_match_all_pairs(docs, rows, rule):
+    sets = [shingles(t, rule.words) for _, t, *_ in rows]
+    group = linked_groups(sets, rule.percent)
     ids = defaultdict(list)
     for g, (i, *_) in zip(group, rows, strict=True):
         ids[g].append(i)
@@ -118,6 +124,28 @@ def test_near_duplicates_match_all_pairs(docs, rows, rule):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_near_duplicates_in_a_large_group(spark):
+    """Copies of one text with words replaced, added and cut off: some are linked
+    only with copies that share their changes."""
+    rng, texts = random.Random(5), []
+    base = [f"w{i}" for i in range(150)]
+    for family in range(12):
+        parent = list(base)
+        for at in rng.sample(range(150), 2 + family):
+            parent[at] = f"f{family}-{at}"
+        for copy in range(14):
+            words = list(parent)
+            for at in rng.sample(range(150), rng.randrange(6)):
+                words[at] = f"c{family}-{copy}-{at}"
+            texts.append(" ".join(words[rng.randrange(12) :] + ["more"] * rng.randrange(3)))
+    rule = near_duplicates.Rule(words=3, percent=85)
+    group = linked_groups([shingles(t, 3) for t in texts], 85)
+    first = {g: i for i, g in reversed(list(enumerate(group)))}
+    assert 1 < len(first) < len(texts) / 2 and len(texts) > 4 * near_duplicates.SMALL_BUCKET
+    out = near_duplicates.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), rule)
+    assert {r.doc_id: r.component_id for r in out.collect()} == {i: first[g] for i, g in enumerate(group)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (None, 3)]
     out = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
