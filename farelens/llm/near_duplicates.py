@@ -36,7 +36,7 @@ SKETCH_BITS = 2048
 #: promise a link, at last all that could have one.  Links found early join
 #: groups, so that few of their pairs are left.  In standard deviations of the
 #: differing samples; the last leaves room for samples that share a bit, too.
-PASSES = (-1, 0.5, 7)
+PASSES = (-1, 7)
 #: Nodes in buckets of more than ``SMALL_BUCKET`` carry their differences from the
 #: stand-in, if these are at most ``MOST_DIFFERENCES`` shingles; for others the
 #: full sets decide.
