@@ -103,6 +103,12 @@ def _stored(rows: DataFrame, step: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _merged(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join by sorting both sides.  Files of words are several times larger in
+    memory, so that Spark would broadcast tables too large for its driver."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def _in_direction(word: Column) -> Column:
     return F.when(F.col("back"), F.reverse(word)).otherwise(word)
 
@@ -114,9 +120,9 @@ def _trie(words: DataFrame) -> DataFrame:
         words.mapInArrow(_prefixes, "id long, back boolean, position int, node long, next string, fixed boolean"), "prefixes"
     )
     branching = prefixes.groupBy("node").agg(F.min("next").alias("a"), F.max("next").alias("b")).where("a <> b").select("node")
-    nodes = prefixes.where("fixed").unionByName(prefixes.where("NOT fixed").join(branching, "node", "left_semi"))
+    nodes = prefixes.where("fixed").unionByName(_merged(prefixes.where("NOT fixed"), branching, "node", "left_semi"))
     ways = nodes.groupBy("id", "back").agg(F.sort_array(F.collect_list(F.struct("position", "node"))).alias("nodes"))
-    return _stored(ways.join(words, "id").select("back", _in_direction(F.col("word")).alias("reading"), "nodes"), "ways")
+    return _stored(_merged(ways, words, "id").select("back", _in_direction(F.col("word")).alias("reading"), "nodes"), "ways")
 
 
 def _edges(ways: DataFrame) -> DataFrame:
@@ -135,7 +141,7 @@ def _edges(ways: DataFrame) -> DataFrame:
     )
     edges = ways.select(F.explode(steps).alias("edge")).select("edge.*").distinct()
     letters = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.left("label", F.lit(1))), "").alias("after"))
-    return edges.join(letters, "child", "left")
+    return _merged(edges, letters, "child", "left")
 
 
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
@@ -164,7 +170,7 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     pairs = None
     while True:
         reached = (
-            frontier.join(edges, "node")
+            _merged(frontier, edges, "node")
             .select("back", "reading", "longer", "child", "found", "after", F.explode(F.array(exactly, with_edit)).alias("state"))
             .where("state IS NOT NULL")
             .select("back", "reading", "state.position", F.col("child").alias("node"), "longer", "state.edited", "found", "after")
@@ -191,7 +197,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     while True:
         ahead = known.select(F.col("word").alias("root"), F.col("root").alias("further"))
         known = _stored(
-            known.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
+            _merged(known, ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
             "roots",
         )
         moved = not known.where("moved").isEmpty()
@@ -217,11 +223,11 @@ def spelling_variants(occurrences: DataFrame, least_length: int = 5, least_count
         occurrences.where(F.char_length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count),
         "counts",
     )
-    near = one_edit_neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = _merged(one_edit_neighbours(words), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     is_form = -F.col("best.col1") >= 2 * F.col("n")
     judged = _stored(
-        words.join(best, "word", "left").select(
+        _merged(words, best, "word", "left").select(
             "word",
             F.when(is_form, F.col("best.near")).alias("form"),
             "n",
@@ -231,6 +237,6 @@ def spelling_variants(occurrences: DataFrame, least_length: int = 5, least_count
         "forms",
     )
     roots = follow_forms(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select(
+    return _merged(judged, roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -49,6 +49,16 @@ def test_short_words_and_many_levels(spark):
     assert found == {(a, b) for a in words for b in words if is_near(a, b)}
 
 
+def test_no_table_of_words_is_broadcast(spark):
+    words = spark.createDataFrame([(w,) for w in ("words", "word", "sword", "swords") for _ in range(3)], "word string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a broadcast of any row fails
+    try:
+        found = {r["word"]: r["n_near"] for r in spelling_variants(words, least_length=4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {"words": 2, "word": 2, "sword": 2, "swords": 2}
+
+
 def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Été ÀB_c d9e"), (2, None), (3, ""), (4, "…Ω")], "doc_id long, text string")
     assert [tuple(r) for r in letter_runs(docs).collect()] == [(1, "Été"), (1, "Àb"), (1, "c"), (1, "d"), (1, "e")]
