@@ -4,7 +4,8 @@ Rows are grouped on every column with Spark's grouping semantics: NULL
 matches NULL, NaN matches NaN (and -0.0 matches 0.0, as SQL equality has
 it); the values returned are the stored ones.  Partial aggregation collapses
 repeats inside each task before the shuffle, so a row repeated a million
-times costs one row per task.
+times costs one row per task.  It holds all distinct rows of a task in memory,
+so that rows are first dealt into parts of even size (``in_even_parts``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ def is_negative_zero(col: str) -> Column:
     return (F.col(col) == 0) & (F.col(col).cast("string") == F.lit("-0.0"))
 
 
+def in_even_parts(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` in partitions of the advisory size, however much of a
+    table each task reads.  Equal rows stay together unless they are too many
+    for one partition."""
+    return df.withColumn("__part", F.xxhash64(*df.columns)).hint("rebalance", "__part").drop("__part")
+
+
 def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct row, unchanged, with the number of stored copies.
 
@@ -31,7 +39,7 @@ def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     mask = F.lit(0)
     for bit, c in enumerate(floats):
         mask = mask.bitwiseOR(F.when(is_negative_zero(c), F.lit(1 << bit)).otherwise(F.lit(0)))
-    grouped = df.groupBy(*df.columns).agg(
+    grouped = in_even_parts(df).groupBy(*df.columns).agg(
         F.count(F.lit(1)).alias(copies), F.max(mask).alias("__negative_zeros")
     )
     restored = {
