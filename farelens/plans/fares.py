@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import ntz, seconds_between
+from farelens.operators.dedupe import in_even_parts
 from farelens.plans.common import clean
 from farelens.schema import DROPOFF, PICKUP
 from farelens.sources.tables import TripTables
@@ -33,7 +34,7 @@ def revenue_statement(trips: DataFrame) -> DataFrame:
     amount = F.col("total_amount")
     refund = F.coalesce(amount < 0, F.lit(False))
     none = F.lit(0.0)
-    providers = trips.distinct().groupBy(F.year(DROPOFF).alias("dropoff_year"), F.month(DROPOFF).alias("dropoff_month"), "VendorID").agg(
+    providers = in_even_parts(trips).distinct().groupBy(F.year(DROPOFF).alias("dropoff_year"), F.month(DROPOFF).alias("dropoff_month"), "VendorID").agg(
         F.count_if(~refund).alias("charges"),
         F.count_if(refund).alias("refunds"),
         F.coalesce(F.sum(F.when(~refund, amount)), none).alias("charged"),
