@@ -55,7 +55,7 @@ def dedupe_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
 def repeated_rows(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``distinct_rows`` and ``repeated_rows``, the
     number of stored rows that repeat an earlier one."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_row = in_even_parts(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     totals = per_row.agg(
         F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

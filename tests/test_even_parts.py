@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.operators.dedupe import dedupe_rows, in_even_parts
+from farelens.operators.dedupe import dedupe_rows, in_even_parts, repeated_rows
 from farelens.plans.fares import revenue_statement
 from farelens.schema import TRIP_SCHEMA
 
@@ -21,7 +21,7 @@ def test_rows_of_one_task_are_dealt_out(spark):
     assert sum(p["ids"] for p in parts) == sum(range(20_000))
 
 
-@pytest.mark.parametrize("job", [dedupe_rows, revenue_statement], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [dedupe_rows, repeated_rows, revenue_statement], ids=lambda job: job.__name__)
 def test_whole_rows_are_grouped_in_even_parts(spark, sf001, capsys, job):
     job(spark.read.schema(TRIP_SCHEMA).parquet(f"{sf001}/taxi_trips.parquet")).explain("extended")
     assert "RebalancePartitions" in capsys.readouterr().out
