@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import seconds_between
+from farelens.operators.dedupe import in_even_parts
 from farelens.plans.common import clean
 from farelens.plans.questions import CLEAN_TRIPS_CTE
 from farelens.schema import DROPOFF, PICKUP, TRIP_COLUMNS
@@ -75,7 +76,7 @@ def cancel_refunds(trips: DataFrame, cancelled: str) -> DataFrame:
     charged = {c: F.when(F.col("total_amount") < 0, 0.0 - F.col(c)).otherwise(F.col(c) + 0.0) for c in MONEY_COLUMNS}
     others = [c for c in trips.columns if c not in MONEY_COLUMNS]
     keyed = trips.select(*others, *[x.alias(c) for c, x in charged.items()], sign.alias("sign"))
-    counts = keyed.groupBy(*trips.columns).agg(F.count_if(F.col("sign") > 0).alias("charges"), F.count_if(F.col("sign") < 0).alias("refunds"))
+    counts = in_even_parts(keyed).groupBy(*trips.columns).agg(F.count_if(F.col("sign") > 0).alias("charges"), F.count_if(F.col("sign") < 0).alias("refunds"))
     # a total of zero, NaN or NULL is no charge, and no refund can have it
     counted = counts.withColumn("pairs", F.least("charges", "refunds"))
 
@@ -123,6 +124,6 @@ def with_shareable(trips: DataFrame, minutes: int = 5, seats: int = 4) -> DataFr
 def shareable_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pick-up zone, the clean trips that could have shared a taxi with
     another on the same route; a row stored repeatedly is one trip."""
-    judged = with_shareable(clean(spark, data_dir).distinct())
+    judged = with_shareable(in_even_parts(clean(spark, data_dir)).distinct())
     counts = judged.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"), F.count_if("shareable").alias("shareable_trips"))
     return counts.withColumn("shareable_share", F.col("shareable_trips") / F.col("trips"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.operators.dedupe import dedupe_rows, in_even_parts, repeated_rows
+from farelens.plans import audits
 from farelens.plans.fares import revenue_statement
 from farelens.schema import TRIP_SCHEMA
 
@@ -25,3 +26,10 @@ def test_rows_of_one_task_are_dealt_out(spark):
 def test_whole_rows_are_grouped_in_even_parts(spark, sf001, capsys, job):
     job(spark.read.schema(TRIP_SCHEMA).parquet(f"{sf001}/taxi_trips.parquet")).explain("extended")
     assert "RebalancePartitions" in capsys.readouterr().out
+
+
+def test_refunds_are_matched_in_even_parts(spark, sf001, tmp_path, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(audits, "in_even_parts", lambda rows: dealt.append(rows.columns) or in_even_parts(rows))
+    audits.cancel_refunds(spark.read.schema(TRIP_SCHEMA).parquet(f"{sf001}/taxi_trips.parquet"), str(tmp_path / "cancelled"))
+    assert dealt == [[*TRIP_SCHEMA.names, "sign"]]
