@@ -2,20 +2,18 @@
 
 Reading files under a declared schema fills a column that a file lacks with
 NULL, and a merged schema does not show the gap either.  So files are read under
-a schema that names a stand-in value for each column: where the stand-in turns up,
-the column is missing.  One row of each file is enough, so a check reads the
-footers and the first rows of all files in a few Spark jobs, however many there are.
+a schema that names a stand-in value for each column: where all rows of a file hold
+the stand-in, the column is missing.  A check takes a few Spark jobs, however many
+files there are, and a large file is read by many tasks.
 """
 
 from __future__ import annotations
 
 import re
 import time
-from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,25 +46,15 @@ def _bad_column(stored: T.StructType, declared: T.StructType) -> str | None:
     return next((f.name for f in declared.fields if found.get(f.name) != f.dataType), None)
 
 
-def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            return
-
-
 def missing_columns(spark: SparkSession, paths: list[str], declared: T.StructType) -> DataFrame:
     """file and column for every declared column that a file with rows lacks;
     columns that are there must have their declared types."""
-    session = spark.newSession()  # shares the cluster; the caller's settings stay as they are
-    # each file gets a task of its own, which ends after the first row
-    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(setting, str(1 << 50))
     stand_ins = {f.name: STAND_INS[type(f.dataType)] for f in declared.fields}
     probe = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": stand_ins[f.name]}) for f in declared.fields])
-    lacking = F.array_compact(F.array(*[F.when(F.col(c) == F.expr(v), c) for c, v in stand_ins.items()]))
-    rows = session.read.schema(probe).parquet(*paths).select(F.col("_metadata.file_path").alias("file"), lacking.alias("columns"))
-    return rows.mapInArrow(_first_row, "file string, columns array<string>").select("file", F.explode("columns").alias("column"))
+    lacks = [F.every(F.col(c).eqNullSafe(F.expr(v))).alias(c) for c, v in stand_ins.items()]
+    files = spark.read.schema(probe).parquet(*paths).groupBy(F.col("_metadata.file_path").alias("file")).agg(*lacks)
+    lacking = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in stand_ins]))
+    return files.select("file", F.explode(lacking).alias("column"))
 
 
 def _problem(spark: SparkSession, paths: list[str], declared: T.StructType, folders: frozenset[str] = frozenset()) -> str | None:

@@ -95,3 +95,14 @@ def test_each_bad_file_is_found_with_its_column(spark, trips, tmp_path):
         files[name] = spark.read.parquet(str(tmp_path / name)).inputFiles()[0]
     assert bad_columns(spark, list(files.values()), TRIP_SCHEMA) == {files["missing"]: "passenger_count", files["text"]: "fare_amount"}
     assert bad_columns(spark, [], TRIP_SCHEMA) == {}
+
+
+def test_a_large_file_is_checked_by_many_tasks(spark, trips, tmp_path):
+    path = str(tmp_path / "one file")
+    trips.coalesce(1).write.parquet(path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    jobs_of(spark, "one file", lambda: file_checks.missing_columns(session, [path], TRIP_SCHEMA).collect())
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("one file") for s in tracker.getJobInfo(j).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) > 4
