@@ -14,7 +14,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -197,11 +196,6 @@ class BytePairCodec:
         return self._all_bytes[source].tobytes().decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
-
-
 def read_vocabulary(path: str) -> str:
     """The vocabulary file's text; the file is read where the job starts."""
     with open(path, encoding="utf-8") as f:
@@ -224,7 +218,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     rows = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = BytePairCodec(shared.value)  # goes with the task, and so do the chunks it remembers
         for batch in batches:
             texts = pc.fill_null(batch.column(0).field("text"), "")
             for at in range(0, len(texts), 256):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
@@ -66,6 +67,17 @@ def test_bpe_on_random_text():
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_no_codec_outlives_its_task(spark, data_root):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = spark.createDataFrame([(f"text {i}",) for i in range(40)], "text string").repartition(8)
+    assert bpe.encode_and_decode(texts, bpe.read_vocabulary(path)).where("decoded_text = text").count() == 40
+
+    def codecs_here(_):
+        yield sum(type(x).__name__ == "BytePairCodec" for x in gc.get_objects())
+
+    assert spark.sparkContext.parallelize(range(8), 8).mapPartitions(codecs_here).sum() == 0
+
+
 def test_token_files_round_trip_in_order(spark, docs, rows, tmp_path):
     path, library = tokenizer("word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
