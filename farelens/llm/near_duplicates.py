@@ -9,8 +9,9 @@ Groups of copies can be huge, so no step lists all pairs of a group.  Equal
 sets are one node from the start.  In each bucket the best-connected node
 stands in for the group and is compared with every other.  Only nodes of one
 bucket that this leaves in different components are then compared with each
-other, so that no link between different texts is lost.  In a large bucket their
-differences from a common stand-in settle this without the texts.
+other, so that no link between different texts is lost.  In large buckets their
+differences from a common stand-in settle this without the texts, once for each
+pair however many buckets it shares.
 """
 
 from __future__ import annotations
@@ -32,11 +33,9 @@ from farelens.sources.workspace import new_run_dir
 #: Candidates get sketches of so many MinHash samples, folded into so many bits.
 SKETCH_SAMPLES = 768
 SKETCH_BITS = 2048
-#: Pairs left apart are checked in this order: first those whose sketches
-#: promise a link, at last all that could have one.  Links found early join
-#: groups, so that few of their pairs are left.  In standard deviations of the
-#: differing samples; the last leaves room for samples that share a bit, too.
-PASSES = (-1, 7)
+#: Pairs whose sketches could still belong to a link are checked: so many standard
+#: deviations of the differing samples leave room for samples that share a bit, too.
+DEVIATIONS = 7
 #: Nodes in buckets of more than ``SMALL_BUCKET`` carry their differences from the
 #: stand-in, if these are at most ``MOST_DIFFERENCES`` shingles; for others the
 #: full sets decide.
@@ -224,16 +223,15 @@ def compared_with_hubs(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFr
     return both.mapInArrow(run, "a binary, b binary, linked boolean, n long, lacks array<long>, adds array<long>")
 
 
-def may_be_linked(a: Column, b: Column, rule: Rule) -> Column:
-    """Whether two nodes are linked by their differences (hub, n, lacks, adds)
-    from the same stand-in; true if they have none in common."""
+def are_linked(a: dict[str, Column], b: dict[str, Column], rule: Rule) -> Column:
+    """Whether two nodes are linked, by their differences (n, lacks, adds) from
+    the same stand-in."""
     shared = (
         a["n"] - F.size(a["adds"]) - F.size(b["lacks"])
         + F.size(F.array_intersect(a["lacks"], b["lacks"]))
         + F.size(F.array_intersect(a["adds"], b["adds"]))
     )
-    linked = (100 + rule.percent) * shared >= rule.percent * (a["n"] + b["n"])
-    return F.coalesce(a["hub"] != b["hub"], F.lit(True)) | linked
+    return (100 + rule.percent) * shared >= rule.percent * (a["n"] + b["n"])
 
 
 def candidate_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -299,10 +297,8 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
     sketches_a = sketches.select(F.col("set_key").alias("a"), F.col("sketch").alias("a_sketch"))
     sketches_b = sketches.select(F.col("set_key").alias("b"), F.col("sketch").alias("b_sketch"))
 
-    def alike(deviations: float) -> Column:
-        return differing_bits(F.col("a_sketch"), F.col("b_sketch")) <= rule.most_bits(deviations)
-
-    pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike(PASSES[-1])).select("a", "b")
+    alike = differing_bits(F.col("a_sketch"), F.col("b_sketch")) <= rule.most_bits(DEVIATIONS)
+    pairs = pairs.join(sketches_a, "a").join(sketches_b, "b").where(alike).select("a", "b")
 
     compared = stored(compared_with_hubs(pairs, texts, rule), "compared")
     roots = connected_components(compared.where("linked").select("a", "b"))
@@ -311,23 +307,31 @@ def link_near_duplicates(docs: DataFrame, rule: Rule | None = None) -> DataFrame
     )
 
     # then nodes of one bucket that are still in different components
-    columns = ("set_key", "root", "sketch", "differences")
-    for deviations in PASSES:
-        placed = members.join(roots, F.col("set_key") == F.col("node"), "left").select(
-            "bucket", "size", "set_key", F.coalesce("root", "set_key").alias("root")
-        )
-        split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        apart = placed.join(split.select("bucket"), "bucket").join(sketches, "set_key").join(differences, "set_key", "left")
-        apart = stored(apart.withColumn("differences", F.expr(f"IF(size > {SMALL_BUCKET}, differences, NULL)")), "apart")
-        a = apart.select("bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
-        b = apart.select("bucket", *[F.col(c).alias(f"b_{c}") for c in columns])
-        linkable = alike(deviations) & may_be_linked(F.col("a_differences"), F.col("b_differences"), rule)
-        rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("a_root") < F.col("b_root")) & linkable)
-        rest = rest.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
-        found = stored(confirmed(rest, texts, rule), "more_links")
-        if not found.isEmpty():  # the known components are stars by now, which need few rounds
-            stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            roots = connected_components(stars.unionByName(found))
+    placed = members.join(roots, F.col("set_key") == F.col("node"), "left").select(
+        "bucket", "size", "set_key", F.coalesce("root", "set_key").alias("root")
+    )
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    known = differences.select("set_key", "differences.hub")
+    apart = placed.join(split.select("bucket"), "bucket").join(sketches, "set_key").join(known, "set_key", "left")
+    apart = stored(apart.withColumn("hub", F.expr(f"IF(size > {SMALL_BUCKET}, hub, NULL)")), "apart")
+
+    def pairs_apart(rows: DataFrame, group: str, condition: Column) -> DataFrame:
+        """Pairs of one group in different components that meet the condition."""
+        a, b = (rows.select(F.col(group).alias(f"{side}_group"), *[F.col(c).alias(f"{side}_{c}") for c in rows.columns]) for side in "ab")
+        return a.join(b, (F.col("a_group") == F.col("b_group")) & (F.col("a_root") < F.col("b_root")) & condition)
+
+    # with a common stand-in, one link is enough to join two components
+    with_hub = apart.where("hub IS NOT NULL").select("set_key", "root").distinct().join(differences, "set_key")
+    with_hub = with_hub.select("set_key", "root", "differences.*")
+    by_hub = pairs_apart(with_hub, "hub", are_linked(*[{c: F.col(f"{side}_{c}") for c in ("n", "lacks", "adds")} for side in "ab"], rule))
+    by_hub = by_hub.groupBy("a_root", "b_root").agg(F.min(F.struct(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b"))).alias("pair"))
+    no_common_hub = F.coalesce(F.col("a_hub") != F.col("b_hub"), F.lit(True))
+    by_bucket = pairs_apart(apart.drop("size"), "bucket", no_common_hub & alike)
+    rest = by_bucket.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
+    found = stored(confirmed(rest.unionByName(by_hub.select("pair.*")), texts, rule), "more_links")
+    if not found.isEmpty():  # the known components are stars by now, which need few rounds
+        stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(stars.unionByName(found))
 
     placed = nodes.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first", F.coalesce("root", "set_key").alias("root")

@@ -16,8 +16,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm import bpe, decontamination, language_id, language_model, near_duplicates, sharding, token_files
+from farelens.llm import bpe, components, decontamination, language_id, language_model, near_duplicates, sharding, token_files
 from farelens.llm.components import connected_components
+from farelens.sources.workspace import new_run_dir
 
 DOCS = "doc_id long, text string, row string, n_words string"
 SYLLABLES = {"en": ["the", "ing", "th", "er", "and"], "fr": ["eau", "que", "les", "ch", "é"], "de": ["sch", "ung", "der", "ü", "pf"]}
@@ -164,6 +165,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.root for r in out} == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(50)}
 
 
+def test_links_that_lead_to_roots_need_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "new_run_dir", lambda *args: written.append(new_run_dir(*args)) or written[-1])
+    out = connected_components(spark.createDataFrame([(i, i % 3) for i in range(3, 30)], "a long, b long")).collect()
+    assert {r.node: r.root for r in out} == {i: i % 3 for i in range(30)} and len(written) == 1
+
+
 def covered(texts: list, items: list[tuple[str, str]]) -> list[tuple]:
     """Words, covered words and items of each text, window by window."""
 
