@@ -41,7 +41,7 @@ STEP_TOKENS = 2048
 NOISE = 64
 #: Tokens that one task trains on: enough to learn from, and to keep the weights
 #: that it sends small beside the texts that it reads.
-TASK_TOKENS = 8_000_000
+TASK_TOKENS = 16_000_000
 #: Units whose weights travel together when tasks are averaged, and how many
 #: tasks' weights are averaged at a time.
 BLOCK = 4096
@@ -211,32 +211,34 @@ class LogBilinearModel:
         it, for units ``with_starts``; without the starts."""
         predicted = np.flatnonzero(texts != self.vocabulary.before)
         units = texts[predicted]
-        context = np.ones((len(units), DIMENSIONS + 1), np.float32)
-        np.add(self.weights[texts[predicted - 1], ONE], self.weights[texts[predicted - 2], TWO], out=context[:, :-1])
-        # sorted by class, the tokens of a class are one product of matrices
-        classes = self.class_of[units]
-        order = np.argsort(classes, kind="stable")
-        context, units, classes = context[order], units[order], classes[order]
-        by_class = self.weights[self.first_class :, OUTCOME]
-        out = np.einsum("ij,ij->i", context, self.weights[units, OUTCOME] + by_class[classes])
+        # many pairs of words come again, and their sums with them
+        pairs, pair_of = np.unique(texts[predicted - 1].astype(np.int64) * len(self.weights) + texts[predicted - 2], return_inverse=True)
+        one, two = np.divmod(pairs, len(self.weights))
+        context = np.ones((len(pairs), DIMENSIONS + 1), np.float32)
+        np.add(self.weights[one, ONE], self.weights[two, TWO], out=context[:, :-1])
+        # sorted by class, the pairs before a class are one product of matrices
+        by_class, classes = self.weights[self.first_class :, OUTCOME], self.class_of[units]
+        cases, case_of = np.unique(classes.astype(np.int64) * len(pairs) + pair_of, return_inverse=True)
+        case_classes, case_pairs = np.divmod(cases, max(len(pairs), 1))
         room = np.empty(max(SLICE, 16 * int(np.diff(self.vocabulary.borders).max())), np.float32)
 
-        def subtract_sums(start: int, end: int, outcomes: np.ndarray) -> None:
+        def log_sums(context: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+            found = np.empty(len(context), np.float32)
             size = max(SLICE // len(outcomes), 16)
-            for at in range(start, end, size):
-                part = slice(at, min(at + size, end))
-                sums = room[: (part.stop - at) * len(outcomes)].reshape(-1, len(outcomes))
-                np.matmul(context[part], outcomes.T, out=sums)
-                out[part] -= np.log(np.exp(sums, out=sums) @ np.ones(len(outcomes), np.float32))
-
-        subtract_sums(0, len(units), by_class)
-        places = np.searchsorted(classes, np.arange(len(by_class) + 1))
+            for at in range(0, len(context), size):
+                part = context[at : at + size]
+                sums = room[: len(part) * len(outcomes)].reshape(-1, len(outcomes))
+                np.matmul(part, outcomes.T, out=sums)
+                found[at : at + size] = np.log(np.exp(sums, out=sums) @ np.ones(len(outcomes), np.float32))
+            return found
+
+        within = np.empty(len(cases), np.float32)
+        places = np.searchsorted(case_classes, np.arange(len(by_class) + 1))
         for k in np.flatnonzero(np.diff(places)):
-            first, last = self.vocabulary.borders[k : k + 2]
-            subtract_sums(places[k], places[k + 1], self.weights[first:last, OUTCOME])
-        back = np.empty_like(out)
-        back[order] = out
-        return back
+            here, members = slice(*places[k : k + 2]), slice(*self.vocabulary.borders[k : k + 2])
+            within[here] = log_sums(context[case_pairs[here]], self.weights[members, OUTCOME])
+        out = np.einsum("ij,ij->i", context[pair_of], self.weights[units, OUTCOME] + by_class[classes])
+        return out - log_sums(context, by_class)[pair_of] - within[case_of]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -338,8 +340,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, ending_logs = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 tokens = tokenize(part.column(2))
                 own, found, logs_here = model.vocabulary.look_up(tokens)
                 scores = model.log_probabilities(model.vocabulary.with_starts(own, tokens.offsets)) / np.log(10)

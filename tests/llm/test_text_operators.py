@@ -331,6 +331,17 @@ def test_language_model_probabilities_add_up_to_one():
     assert np.exp(model.log_probabilities(texts.ravel())[2::3]).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_language_model_sums_once_for_repeated_words(monkeypatch):
+    vocabulary = language_model.Vocabulary.build(np.arange(1000, dtype=np.uint64), np.arange(20, 1020), np.full(language_model.ENDING_UNITS, 7))
+    model, text, summed = language_model.LogBilinearModel(vocabulary), np.arange(0, 900, 3), []
+    multiply = np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: summed.append(len(a) * b.shape[1]) or multiply(a, b, out=out))
+    once = model.log_probabilities(vocabulary.with_starts(text, np.array([0, 300])))
+    for_one = sum(summed)
+    often = model.log_probabilities(vocabulary.with_starts(np.tile(text, 20), np.arange(0, 6001, 300)))
+    assert sum(summed) == 2 * for_one and np.allclose(often, np.tile(once, 20), atol=1e-5)
+
+
 def test_shards_are_exact_and_gapless(docs, rows):
     out = sharding.shuffle_into_shards(docs, 4).collect()
     slots = defaultdict(list)
